@@ -18,7 +18,7 @@ def read_jsonl_lines(spark: SparkSession, path: str, stream: bool = False) -> Da
     same plan works for a file stream over the landing folder.
     """
     reader = spark.readStream if stream else spark.read
-    files = reader.option("wholetext", "true").text(path)
+    files = reader.text(path, wholetext=True)
     return files.select(
         F.input_file_name().alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
