@@ -28,7 +28,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed (JSON) and therefore worth spreading over all cores.
+PARSED_TABLES = {"order_messages", "backfill_lines"}
+# Inputs up to this size may be rebalanced; larger ones never are.
+SMALL_INPUT_BYTES = 1 << 30
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
     cols = TABLE_COLUMNS.get(name)
-    return df.select(*[F.col(c) for c in cols]) if cols else df
+    df = df.select(*[F.col(c) for c in cols]) if cols else df
+    return spread_small_input(spark, df, path) if name in PARSED_TABLES else df
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Rebalance a small input whose few row groups would leave most cores idle.
+
+    Parquet splits only at row-group boundaries, so a small file parsed row
+    by row can end up in one task.  When the input is smaller than one
+    maximum split per core, a round-robin repartition over the default
+    parallelism costs a shuffle of at most that much data and lets every
+    core parse.  Larger inputs already have enough splits and are left
+    alone, so this never shuffles a big table.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(p).getLength()
+    cores = spark.sparkContext.defaultParallelism
+    max_split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))
+    if size < min(max_split * cores, SMALL_INPUT_BYTES):
+        return df.repartition(cores)
+    return df
