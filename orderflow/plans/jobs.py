@@ -34,7 +34,7 @@ from orderflow.rules import DEFAULT_RULES, NOTEBOOK_RULES
 from orderflow.schema import FACT_FIELDS, METRIC_FIELDS
 from orderflow.sources.jsonl import scan_jsonl
 from orderflow.sources.publish import encode_events
-from orderflow.sources.tables import read_table, table_path
+from orderflow.sources.tables import read_table, small_input_parallelism, table_path
 from orderflow.sources.topic import decode_messages, read_record_files_stream, replay_from_offsets
 from orderflow.storage import work_dir
 from orderflow.streaming.pipeline import BACKLOG_TRIGGER, StreamTables, await_all, start_console_metrics, start_sales_stream
@@ -326,7 +326,8 @@ def run_stream_over(spark: SparkSession, records_path: str, name: str, rules=DEF
     """Run the streaming job over landed topic records until the backlog is consumed."""
     tables = stream_tables(spark, name, late_drops)
     records = read_record_files_stream(spark, records_path, max_files_per_trigger)
-    queries = start_sales_stream(records, tables, rules, BACKLOG_TRIGGER, loader=loader)
+    rebalance = small_input_parallelism(spark, records_path)
+    queries = start_sales_stream(records, tables, rules, BACKLOG_TRIGGER, loader=loader, rebalance=rebalance)
     await_all(queries)
     return tables
 

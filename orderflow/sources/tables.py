@@ -42,6 +42,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_input(spark, df, path) if name in PARSED_TABLES else df
 
 
+def small_input_parallelism(spark: SparkSession, path: str) -> int | None:
+    """The task count to rebalance ``path`` to, or None when its own splits suffice (see below)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(p).getLength()
+    cores = spark.sparkContext.defaultParallelism
+    max_split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))
+    return cores if size < min(max_split * cores, SMALL_INPUT_BYTES) else None
+
+
 def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Rebalance a small input whose few row groups would leave most cores idle.
 
@@ -52,12 +63,5 @@ def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     core parse.  Larger inputs already have enough splits and are left
     alone, so this never shuffles a big table.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(p).getLength()
-    cores = spark.sparkContext.defaultParallelism
-    max_split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024)).rstrip("b"))
-    if size < min(max_split * cores, SMALL_INPUT_BYTES):
-        return df.repartition(cores)
-    return df
+    tasks = small_input_parallelism(spark, path)
+    return df.repartition(tasks) if tasks else df

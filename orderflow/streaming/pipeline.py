@@ -62,14 +62,20 @@ def start_sales_stream(
     watermark: str = WATERMARK,
     loader: str = "sales_stream",
     after_write: Callable[[DataFrame, int], None] | None = None,
+    rebalance: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the fact, error and metrics queries over a stream of topic records.
 
     ``trigger`` defaults to every 15 seconds; pass ``{"availableNow": True}``
     to process the backlog once and stop.  ``after_write`` runs after each
     fact or error micro-batch is written (for example the insight job).
+    ``rebalance`` spreads each micro-batch's records over that many tasks
+    before decoding; use it only for small sources with few splits (a Kafka
+    source splits with its ``minPartitions`` option instead).
     """
     trigger = trigger or TRIGGER
+    if rebalance:
+        records = records.repartition(rebalance)
     enriched = enrich_events(decode_messages(records), rules)
     valid, invalid = valid_rows(enriched), invalid_rows(enriched)
     metrics = minute_metrics(valid, distinct="approx", watermark=watermark)
