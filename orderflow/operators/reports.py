@@ -155,6 +155,28 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def duplicate_events(facts: DataFrame, errors: DataFrame) -> DataFrame:
+    """Event ids stored more than once across the fact and error tables.
+
+    Replayed micro-batches and reloads after a restart store an event again
+    under a later batch id.  One aggregate over both tables (partial
+    counts per id, so a much-repeated id is combined map-side) gives each
+    repeated id its copies, where they are and the batch ids they span.
+    NULL ids (undecodable records) are not events and are left out.
+    """
+    tagged = facts.select("event_id", "batch_id", F.lit(1).alias("_fact")).unionByName(
+        errors.select("event_id", "batch_id", F.lit(0).alias("_fact"))
+    )
+    per_id = tagged.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.sum("_fact").cast("bigint").alias("fact_copies"),
+        (F.count(F.lit(1)) - F.sum("_fact")).cast("bigint").alias("error_copies"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+    )
+    return per_id.filter(F.col("copies") > 1)
+
+
 def load_reconciliation(routed: DataFrame) -> DataFrame:
     """Per topic partition: records, distinct offsets, offset range and routing counts.
 

@@ -295,6 +295,11 @@ def invalid_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.invalid_event_rate(_t(spark, data_dir, "fact_events"), _t(spark, data_dir, "error_events"))
 
 
+def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids stored more than once across the fact and error tables."""
+    return reports.duplicate_events(_t(spark, data_dir, "fact_events"), _t(spark, data_dir, "error_events"))
+
+
 def rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rows_per_batch({n: _t(spark, data_dir, n) for n in ("fact_events", "error_events", "metric_log")})
 

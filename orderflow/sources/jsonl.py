@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.decode import event_columns, with_parsed_event
@@ -10,19 +10,31 @@ from orderflow.functions.decode import event_columns, with_parsed_event
 _BOM = "﻿"
 
 
-def read_jsonl_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Lines of the files under ``path`` as ``file_name, line_no, line``.
+def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files under ``path`` as ``file_name, line_no, line``; numbers restart at 1 per file.
 
-    Each file is read whole (store uploads are small) and split on line
-    feeds, so line numbers are exact and restart at 1 in every file.  The
-    same plan works for a file stream over the landing folder.
+    Files are read line by line in ordinary splits, so a large upload is
+    spread over many tasks.  A line belongs to the split (block) it starts
+    in and rows of a block are read in order, so a line's number is the
+    count of lines in the file's earlier blocks plus its position in its
+    block.  The per-block table (one row per split) is small, and the
+    running total runs per file over it.  Only line feeds end a line, so a
+    carriage return before one stays part of the line.
     """
-    reader = spark.readStream if stream else spark.read
-    files = reader.text(path, wholetext=True)
-    return files.select(
-        F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        raw.groupBy("file_name", "_block")
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    )
+    number = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return raw.join(blocks, ["file_name", "_block"]).select("file_name", number.cast("int").alias("line_no"), "line")
 
 
 def scan_jsonl(lines: DataFrame) -> DataFrame:

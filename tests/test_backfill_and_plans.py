@@ -47,6 +47,25 @@ def test_jsonl_files_are_numbered_per_file(spark, scratch):
     assert [(r["line_no"], r["order_id"]) for r in rows] == [(1, None), (2, "ORD-1"), (4, "ORD-2")]
 
 
+def test_line_numbers_survive_many_splits(spark, scratch):
+    import json
+    import os
+
+    os.makedirs(f"{scratch}/many")
+    for name, n in [("a", 40), ("b", 5)]:
+        with open(f"{scratch}/many/{name}.jsonl", "w") as f:
+            f.writelines(f'{{"n": {i}, "pad": "xxxxxxxxxxxxxxxxxxxx"}}\n' for i in range(1, n + 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        lines = read_jsonl_lines(spark, f"{scratch}/many")
+        assert lines.rdd.getNumPartitions() > 2
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 45
+    assert all(json.loads(r["line"])["n"] == r["line_no"] for r in rows)
+
+
 def test_event_plans_parse_json_once_and_stay_jvm_side(spark):
     plan = _plan(jobs.minute_metrics_exact(spark, data_dir(FOLDER)))
     assert plan.count("from_json") == 1
