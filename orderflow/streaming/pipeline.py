@@ -161,6 +161,13 @@ class LateDropSink(BatchSink):
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
+        batch_df = batch_df.persist()
+        try:
+            self._record(spark, batch_df, batch_id)
+        finally:
+            batch_df.unpersist()
+
+    def _record(self, spark: SparkSession, batch_df: DataFrame, batch_id: int) -> None:
         watermark = self._watermark_before(spark, batch_id)
         timed = batch_df.filter(F.col("event_timestamp").isNotNull())
         window_end_us = (F.unix_micros("event_timestamp") - F.pmod(F.unix_micros("event_timestamp"), F.lit(60_000_000))) + 60_000_000

@@ -95,11 +95,17 @@ class BatchSink:
         self.after_write = after_write
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if batch_df.isEmpty():
-            return
-        write_batch(batch_df, self.table_path, self.loader, batch_id, self.columns)
-        if self.after_write is not None:
-            self.after_write(batch_df, batch_id)
+        # Held for the call, so the emptiness check and the write share one
+        # evaluation (for the metrics query, one pass of the state update).
+        batch_df = batch_df.persist()
+        try:
+            if batch_df.isEmpty():
+                return
+            write_batch(batch_df, self.table_path, self.loader, batch_id, self.columns)
+            if self.after_write is not None:
+                self.after_write(batch_df, batch_id)
+        finally:
+            batch_df.unpersist()
 
 
 def read_batched_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -88,3 +88,22 @@ def test_report_plans_have_no_python_and_no_cartesian_product(spark):
                jobs.hourly_business_summaries, jobs.load_reconciliation, jobs.kpi_cards]:
         plan = _plan(fn(spark, data_dir(FOLDER)))
         assert "Python" not in plan and "CartesianProduct" not in plan, fn.__name__
+
+
+def test_curated_tables_in_the_catalog(spark, scratch):
+    from orderflow.plans.catalog import create_tables, refresh_partitions
+
+    lines = read_table(spark, data_dir("sf0.001"), "backfill_lines")
+    facts, errors = f"{scratch}/facts", f"{scratch}/errors"
+    loaded = load_backfill(lines, facts, errors, "2026-03-09T01:00:00Z").count()
+    spark.read.parquet(f"{data_dir('sf0.001')}/anomaly_insights.parquet").write.parquet(f"{scratch}/insights")
+    names = create_tables(spark, {"fact_events": facts, "error_events": errors, "anomaly_insights": f"{scratch}/insights"})
+    assert names == ["curated.fact_events", "curated.error_events", "curated.anomaly_insights"]
+    assert spark.sql("SELECT count(*) FROM curated.fact_events").first()[0] + spark.sql(
+        "SELECT count(*) FROM curated.error_events").first()[0] == loaded
+    assert spark.table("curated.anomaly_insights").count() == pq.read_table(f"{data_dir('sf0.001')}/anomaly_insights.parquet").num_rows
+    create_tables(spark, {"fact_events": facts})
+    refresh_partitions(spark, names)
+    assert {r[0] for r in spark.sql("SHOW DATABASES").collect()} >= {"raw", "curated", "marts"}
+    for t in names:
+        spark.sql(f"DROP TABLE {t}")

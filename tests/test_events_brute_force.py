@@ -111,6 +111,20 @@ def test_notebook_metrics_group_raw_dimensions(spark, folder, expected):
     want = minute_metrics(rows)
     got = jobs.notebook_minute_metrics(spark, data_dir(folder)).collect()
     assert len(got) == len(want)
+    for g in got:
+        key = (g["window_start"], g["sales_channel"], g["category"], g["currency"])
+        assert (g["order_count"], g["gross_sales"], g["avg_order_value"], g["unique_customers"], g["anomaly_count"]) == want[key]
+
+
+def test_replay_from_offsets(spark, folder):
+    msgs = _messages(folder)
+    parts = sorted({m["partition"] for m in msgs})
+    lo = {p: min(m["offset"] for m in msgs if m["partition"] == p) for p in parts}
+    start = {parts[0]: lo[parts[0]] + 10, parts[1]: 0, parts[2]: 10**12}
+    want = sum(1 for m in msgs if m["partition"] not in start or m["offset"] >= start[m["partition"]])
+    assert jobs.topic_replay(spark, data_dir(folder), start).count() == want
+    assert jobs.topic_replay(spark, data_dir(folder), "latest").count() == 0
+    assert jobs.topic_replay(spark, data_dir(folder), "earliest").count() == len(msgs)
 
 
 def test_currency_and_late_flags(spark, folder, expected):

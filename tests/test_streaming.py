@@ -104,3 +104,21 @@ def test_a_table_refuses_a_second_checkpoint(spark, scratch):
     other = StreamTables(f"{scratch}/facts", f"{scratch}/errors2", f"{scratch}/metrics2", f"{scratch}/ckpt2")
     with pytest.raises(RuntimeError, match="bound to checkpoint"):
         start_sales_stream(read_record_files_stream(spark, landing, 1), other, trigger=BACKLOG_TRIGGER)
+
+
+def test_stream_leaves_the_batch_metrics(spark):
+    from conftest import data_dir
+    from orderflow.plans import jobs
+
+    d = data_dir("sf0.01")
+    batch = {tuple(r[:5]): r for r in jobs.minute_metrics_exact(spark, d).collect()}
+    stream = jobs.stream_latest_metrics(spark, d).collect()
+    assert len(stream) == len(batch)
+    for r in stream:
+        b = batch[tuple(r[:5])]
+        assert (r["window_end"], r["order_count"], r["gross_sales"], r["avg_order_value"], r["anomaly_count"]) == (
+            b["window_end"], b["order_count"], b["gross_sales"], b["avg_order_value"], b["anomaly_count"])
+        assert abs(r["unique_customers"] - b["unique_customers"]) <= max(5, 0.3 * b["unique_customers"])
+    facts = jobs.stream_fact_sink(spark, d)
+    assert facts.count() == jobs.valid_events(spark, d).count()
+    assert facts.select("batch_id").distinct().count() == 1
