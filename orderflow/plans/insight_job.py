@@ -26,13 +26,14 @@ from orderflow.operators.insights import (
     build_insights,
     feed_order,
     first_per_insight,
+    insight_id,
     new_insights,
     newest,
     template_explainer,
     unexplained_anomalies,
 )
-from orderflow.schema import INSIGHT_FIELDS, INSIGHT_SCHEMA
-from orderflow.storage import cut_lineage
+from orderflow.schema import FEED_FIELDS, INSIGHT_FIELDS, INSIGHT_SCHEMA
+from orderflow.storage import cut_lineage, work_dir
 
 
 @dataclass
@@ -106,20 +107,44 @@ def drain_backlog(
     """Run the insight job until a run stores nothing; returns every stored row with its ``run_no``.
 
     Run k uses ``generated_at = start + (k - 1) seconds`` and sees the table
-    as run k - 1 left it.  The feed is materialised once, so each run only
-    re-reads the feed checkpoint and the table, never the raw tables.
+    as run k - 1 left it, exactly as calling :func:`run_insight_job` in a
+    loop would.  The work is arranged so a run does not re-read the feed or
+    the growing insight table: the feed rows unexplained at the start are
+    materialised once, each with its insight id and whether that id was
+    already stored; a small work table collects the orders and ids the
+    drain itself appends.  A run is then one scan of the candidates, an anti
+    join with the work table, a top-``limit`` and one append.
     """
     spark = feed.sparkSession
     base = start if isinstance(start, dt.datetime) else dt.datetime.fromisoformat(start.replace("Z", "+00:00"))
-    feed = cut_lineage(feed)
+    stored = read_insights(spark, table_path)
+    stored_ids = stored.select(F.col("insight_id").alias("_id")).distinct().withColumn("_stored", F.lit(True))
+    candidates = cut_lineage(
+        unexplained_anomalies(feed, stored)
+        .withColumn("_id", insight_id())
+        .join(stored_ids, "_id", "left")
+        .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
+    )
+    appended_path = work_dir(spark, "drain_appended")
     outputs = []
     k = 0
     while max_runs is None or k < max_runs:
         k += 1
-        report = run_insight_job(feed, table_path, limit, base + dt.timedelta(seconds=k - 1), explainer)
-        if report.written == 0:
+        remaining = candidates
+        if outputs:
+            done = spark.read.parquet(appended_path)
+            remaining = remaining.join(done.select("order_id").distinct(), "order_id", "left_anti").join(
+                done.select(F.col("insight_id").alias("_id")).distinct(), "_id", "left_anti"
+            )
+        fetched = newest(remaining, limit)
+        fresh = fetched.filter(~F.col("_stored")).select(*FEED_FIELDS)
+        generated_at = base + dt.timedelta(seconds=k - 1)
+        staged = cut_lineage(first_per_insight(build_insights(fresh, generated_at, explainer)))
+        written = append_insights(staged, table_path)
+        if written == 0:
             break
-        outputs.append(report.rows.withColumn("run_no", F.lit(k).cast("int")))
+        staged.select("insight_id", "order_id").write.mode("append").parquet(appended_path)
+        outputs.append(staged.withColumn("run_no", F.lit(k).cast("int")))
     if not outputs:
         return spark.createDataFrame([], T.StructType(INSIGHT_SCHEMA.fields + [T.StructField("run_no", T.IntegerType())]))
     out = outputs[0]

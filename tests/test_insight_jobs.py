@@ -116,3 +116,23 @@ def test_newest_is_a_total_order(spark, n):
     top = [tuple(r) for r in jobs.newest_unexplained(spark, data_dir(FOLDER), n).collect()]
     full = [tuple(r) for r in feed.orderBy(*feed_order()).collect()]
     assert top == full[:n]
+
+
+def test_drain_equals_repeated_runs(spark, scratch):
+    feed = jobs.feed(spark, data_dir(FOLDER))
+    a = _copy(spark, f"{scratch}/a")
+    b = _copy(spark, f"{scratch}/b")
+    drained = {(r["insight_id"], r["run_no"], r["generated_at"]) for r in drain_backlog(feed, a, 15, GENERATED_AT).collect()}
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    looped, k = set(), 0
+    while True:
+        k += 1
+        report = run_insight_job(feed, b, 15, base + dt.timedelta(seconds=k - 1))
+        if report.written == 0:
+            break
+        looped |= {(r["insight_id"], k, r["generated_at"]) for r in report.rows.collect()}
+    assert k > 3
+    assert drained == looped
+    assert sorted(read_insights(spark, a).collect()) == sorted(read_insights(spark, b).collect())
