@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.functions.memo import per_context
 from orderflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
@@ -45,6 +46,20 @@ def event_struct(text: Column) -> Column:
 
 def event_columns(parsed: Column, raw: Column) -> list[Column]:
     """The 17 event fields of a parsed struct, with the type guards applied."""
+    return _guarded_fields(parsed, raw)
+
+
+def named_event_columns(parsed_name: str = "_event", raw_name: str = "_raw") -> list[Column]:
+    """:func:`event_columns` over columns named ``parsed_name`` and ``raw_name``, built once per context."""
+    return _named_event_columns(parsed_name, raw_name)
+
+
+@per_context
+def _named_event_columns(parsed_name: str, raw_name: str) -> list[Column]:
+    return _guarded_fields(F.col(parsed_name), F.col(raw_name))
+
+
+def _guarded_fields(parsed: Column, raw: Column) -> list[Column]:
     cols = []
     for f in EVENT_SCHEMA.fields:
         c = parsed.getField(f.name)
@@ -78,7 +93,7 @@ def decode_event_text(df, text_col: str, keep: list[str] | None = None):
     """Replace ``text_col`` by the 17 decoded fields, keeping the ``keep`` columns in front."""
     keep = keep or []
     staged = with_parsed_event(df.select(*[F.col(k) for k in keep], F.col(text_col).alias("_raw")))
-    return staged.select(*[F.col(k) for k in keep], *event_columns(F.col("_event"), F.col("_raw")))
+    return staged.select(*[F.col(k) for k in keep], *named_event_columns())
 
 
 __all__ = ["EVENT_FIELDS", "bytes_to_text", "decode_event_text", "event_columns", "event_struct", "with_parsed_event"]

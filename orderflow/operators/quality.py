@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.memo import per_context
 from orderflow.functions.money import round2
 from orderflow.functions.timeparse import instant_or_now, parse_event_time
 from orderflow.rules import DEFAULT_RULES, RuleProfile
@@ -44,30 +45,29 @@ def clean_events(
     three true flags make an event ``valid``.  ``ingest_at`` fixes the
     ingestion time (the query's current time when None).
     """
+    derived, flags, status = _clean_columns(rules, ingest_at)
+    stage = with_lineage_columns(events).withColumns(derived).withColumns(flags)
+    return stage.withColumn("quality_status", status).select(*CLEAN_FIELDS)
+
+
+@per_context
+def _clean_columns(rules: RuleProfile, ingest_at) -> tuple[dict, dict, Column]:
     q, p, a = F.col("quantity"), F.col("unit_price"), F.col("order_amount")
-    computed = round2(q * p)
-    stage = with_lineage_columns(events).withColumns(
-        {
-            "event_timestamp": parse_event_time(F.col("event_time")),
-            "ingestion_timestamp": instant_or_now(ingest_at),
-            **{c: _normalise(F.col(c)) for c in rules.normalised_text},
-            "computed_order_amount": computed,
-        }
-    )
-    valid_quantity = F.col("quantity") > 0
-    valid_amount = (a > 0) & (a <= F.lit(float(rules.max_order_amount)))
-    consistent = F.abs(a - F.col("computed_order_amount")) <= F.lit(float(rules.amount_tolerance))
-    stage = stage.withColumns(
-        {
-            "is_valid_quantity": valid_quantity,
-            "is_valid_amount": valid_amount,
-            "is_amount_consistent": consistent,
-        }
-    )
+    derived = {
+        "event_timestamp": parse_event_time(F.col("event_time")),
+        "ingestion_timestamp": instant_or_now(ingest_at),
+        **{c: _normalise(F.col(c)) for c in rules.normalised_text},
+        "computed_order_amount": round2(q * p),
+    }
+    flags = {
+        "is_valid_quantity": q > 0,
+        "is_valid_amount": (a > 0) & (a <= F.lit(float(rules.max_order_amount))),
+        "is_amount_consistent": F.abs(a - F.col("computed_order_amount")) <= F.lit(float(rules.amount_tolerance)),
+    }
     status = F.when(
         F.col("is_valid_quantity") & F.col("is_valid_amount") & F.col("is_amount_consistent"), F.lit(VALID)
     ).otherwise(F.lit(INVALID))
-    return stage.withColumn("quality_status", status).select(*CLEAN_FIELDS)
+    return derived, flags, status
 
 
 def _check(name: str, rules: RuleProfile) -> Column:
@@ -85,6 +85,7 @@ def _check(name: str, rules: RuleProfile) -> Column:
     raise ValueError(name)
 
 
+@per_context
 def anomaly_reason(rules: RuleProfile = DEFAULT_RULES) -> Column:
     """The first reason of the profile whose check holds; a check on NULL does not hold."""
     expr = None

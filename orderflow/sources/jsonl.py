@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.decode import event_columns, with_parsed_event
+from orderflow.functions.decode import named_event_columns, with_parsed_event
 
 _BOM = "﻿"
 
@@ -49,4 +49,4 @@ def scan_jsonl(lines: DataFrame) -> DataFrame:
     staged = with_parsed_event(
         lines.select("file_name", "line_no", text.alias("_raw")).filter(~F.col("_raw").rlike(r"^[ \t\r\n]*$"))
     )
-    return staged.select("file_name", "line_no", *event_columns(F.col("_event"), F.col("_raw")))
+    return staged.select("file_name", "line_no", *named_event_columns())

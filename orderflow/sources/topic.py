@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.decode import bytes_to_text, event_columns, with_parsed_event
+from orderflow.functions.decode import bytes_to_text, named_event_columns, with_parsed_event
 from orderflow.schema import MESSAGE_SCHEMA
 
 
@@ -32,7 +32,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
         )
     )
     return staged.select(
-        *event_columns(F.col("_event"), F.col("_raw")),
+        *named_event_columns(),
         "topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
     )
 
