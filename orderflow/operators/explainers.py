@@ -70,5 +70,5 @@ def _template_rows(batch: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
 
 
 def template_batch_explainer() -> Explainer:
-    """The fixed template rendered in Python per batch: the reference point for custom explainers."""
+    """The fixed template rendered in Python per batch: a baseline to compare custom explainers with."""
     return batch_explainer(_template_rows)
