@@ -107,3 +107,40 @@ def test_curated_tables_in_the_catalog(spark, scratch):
     assert {r[0] for r in spark.sql("SHOW DATABASES").collect()} >= {"raw", "curated", "marts"}
     for t in names:
         spark.sql(f"DROP TABLE {t}")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    d = data_dir(FOLDER)
+    queries = [jobs.minute_metrics_exact, jobs.quality_alerts, jobs.events_per_second, jobs.hourly_business_summaries,
+               jobs.cleaned, jobs.business_summary, jobs.live_kpis]
+    def rows(q):
+        return sorted((tuple("nan" if v != v else v for v in r) for r in q(spark, d).collect()), key=str)
+
+    in_utc = [rows(q) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        elsewhere = [rows(q) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for q, a, b in zip(queries, in_utc, elsewhere):
+        assert a == b, q.__name__
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    d = data_dir("odd")
+    queries = [jobs.valid_events, jobs.invalid_events, jobs.minute_metrics_exact, jobs.all_insights, jobs.kpi_cards,
+               jobs.business_summary, jobs.hourly_totals, jobs.load_reconciliation]
+
+    def rows(q):
+        return sorted((tuple("nan" if v != v else v for v in r) for r in q(spark, d).drop("ingestion_timestamp").collect()), key=str)
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        strict = [rows(q) for q in queries]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = [rows(q) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    for q, a, b in zip(queries, strict, lenient):
+        assert a == b, q.__name__
