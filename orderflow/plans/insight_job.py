@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.timeparse import utc_literal
 from orderflow.operators.insights import (
     MODEL_PROVIDER,
     Explainer,
     build_insights,
-    feed_order,
     first_per_insight,
     insight_id,
     new_insights,
@@ -178,6 +176,6 @@ def insight_refresher(
 
 
 __all__ = [
-    "RunReport", "append_insights", "drain_backlog", "feed_order", "first_per_insight", "insight_refresher",
-    "insert_new_insights", "read_insights", "run_insight_job", "utc_literal",
+    "RunReport", "append_insights", "drain_backlog", "insert_new_insights", "insight_refresher",
+    "read_insights", "run_insight_job",
 ]
