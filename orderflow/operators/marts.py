@@ -27,6 +27,25 @@ def since(as_of: dt.datetime | str | None) -> Column:
     return instant_or_now(as_of) - F.expr(LOOK_BACK)
 
 
+def _utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def after(df: DataFrame, column: str, start: Column) -> DataFrame:
+    """Rows with ``column >= start``; on tables partitioned by date also a date predicate that prunes folders.
+
+    Facts carry ``event_date`` (UTC date of ``event_timestamp``) and the
+    metrics log ``window_date`` (UTC date of ``window_start``, which is at
+    most one minute before ``window_end``).
+    """
+    out = df.filter(F.col(column) >= start)
+    if column == "event_timestamp" and "event_date" in df.columns:
+        out = out.filter(F.col("event_date") >= _utc_date(start))
+    if column == "window_end" and "window_date" in df.columns:
+        out = out.filter(F.col("window_date") >= _utc_date(start - F.expr("INTERVAL 1 MINUTE")))
+    return out
+
+
 def sales_trends(metric_log: DataFrame) -> DataFrame:
     """Every logged metric row without window end and batch id."""
     return metric_log.select(
@@ -45,7 +64,7 @@ def insight_view(insights: DataFrame) -> DataFrame:
 
 
 def trailing_metrics(metric_log: DataFrame, as_of=None) -> DataFrame:
-    return metric_log.filter(F.col("window_end") >= since(as_of))
+    return after(metric_log, "window_end", since(as_of))
 
 
 def live_kpis(metric_log: DataFrame, as_of=None, latest_only: bool = False) -> DataFrame:
@@ -69,8 +88,7 @@ def live_kpis(metric_log: DataFrame, as_of=None, latest_only: bool = False) -> D
 
 def hourly_totals(facts: DataFrame, as_of=None) -> DataFrame:
     """Trailing-hour totals from the fact table: orders, sales, average, anomalies."""
-    rows = facts.filter(F.col("event_timestamp") >= since(as_of))
-    return totals(rows)
+    return totals(after(facts, "event_timestamp", since(as_of)))
 
 
 def totals(rows: DataFrame, *keys: str) -> DataFrame:

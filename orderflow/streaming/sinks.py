@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schema import FACT_SCHEMA, METRIC_LOG_SCHEMA
@@ -74,9 +75,26 @@ def batch_folder(table_path: str, loader: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/loader={loader}/batch_id={int(batch_id)}"
 
 
+# The time column whose UTC date partitions each batch folder, per table kind.
+DATE_SOURCE = {"event_timestamp": "event_date", "window_start": "window_date"}
+
+
+def utc_date(ts):
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def write_batch(df: DataFrame, table_path: str, loader: str, batch_id: int, columns: Sequence[str]) -> None:
-    """Overwrite the folder of one (loader, batch) with ``df`` (without the batch id column)."""
-    df.select(*[c for c in columns if c != "batch_id"]).write.mode("overwrite").parquet(batch_folder(table_path, loader, batch_id))
+    """Overwrite the folder of one (loader, batch) with ``df`` (without the batch id column).
+
+    Inside the batch folder rows are partitioned by the UTC date of their
+    event time (facts, errors) or window start (metrics), so time-bounded
+    reports read only the dates they need.
+    """
+    out = df.select(*[c for c in columns if c != "batch_id"])
+    source = next((c for c in DATE_SOURCE if c in out.columns), None)
+    writer = out.withColumn(DATE_SOURCE[source], utc_date(F.col(source))).write.partitionBy(DATE_SOURCE[source]) if source else out.write
+    writer.mode("overwrite").parquet(batch_folder(table_path, loader, batch_id))
 
 
 class BatchSink:
@@ -108,24 +126,29 @@ class BatchSink:
             batch_df.unpersist()
 
 
-def read_batched_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a loader/batch partitioned table with an explicit schema (so ``batch_id`` is bigint).
+def read_batched_table(spark: SparkSession, path: str, schema: T.StructType, date_column: str, with_date: bool = False) -> DataFrame:
+    """Read a loader/batch/date partitioned table with an explicit schema (so ``batch_id`` is bigint).
 
-    A table no batch has been written to yet reads as empty.
+    ``with_date`` keeps the date partition column, so filters on it prune
+    folders.  A table no batch has been written to yet reads as empty.
     """
-    full = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("loader", T.StringType()), T.StructField("batch_id", T.LongType())])
+    full = T.StructType(
+        [f for f in schema.fields if f.name != "batch_id"]
+        + [T.StructField("loader", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField(date_column, T.DateType())]
+    )
+    names = schema.fieldNames() + ([date_column] if with_date else [])
     fs, p = _fs(spark, path)
     if not fs.exists(p) or not [s for s in fs.listStatus(p) if s.getPath().getName().startswith("loader=")]:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).option("basePath", path).parquet(path).select(*schema.fieldNames())
+        return spark.createDataFrame([], T.StructType([f for f in full.fields if f.name in names])).select(*names)
+    return spark.read.schema(full).option("basePath", path).parquet(path).select(*names)
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_batched_table(spark, path, FACT_SCHEMA)
+def read_fact_table(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
+    return read_batched_table(spark, path, FACT_SCHEMA, "event_date", with_date)
 
 
-def read_metric_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_batched_table(spark, path, METRIC_LOG_SCHEMA)
+def read_metric_log(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
+    return read_batched_table(spark, path, METRIC_LOG_SCHEMA, "window_date", with_date)
 
 
 def next_batch_id(spark: SparkSession, path: str, loader: str) -> int:
@@ -139,5 +162,5 @@ def next_batch_id(spark: SparkSession, path: str, loader: str) -> int:
 
 __all__ = [
     "BatchSink", "batch_folder", "bind_checkpoint", "next_batch_id", "read_batched_table",
-    "read_fact_table", "read_metric_log", "write_batch",
+    "read_fact_table", "read_metric_log", "utc_date", "write_batch",
 ]

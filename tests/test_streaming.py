@@ -122,3 +122,21 @@ def test_stream_leaves_the_batch_metrics(spark):
     facts = jobs.stream_fact_sink(spark, d)
     assert facts.count() == jobs.valid_events(spark, d).count()
     assert facts.select("batch_id").distinct().count() == 1
+
+
+def test_trailing_hour_reads_prune_date_folders(spark):
+    from conftest import data_dir
+    from orderflow.operators import marts
+    from orderflow.plans import jobs
+
+    d = data_dir("sf0.001")
+    t = jobs.run_stream_over(spark, jobs.table_path(d, "order_messages"), "pruning")
+    facts = read_fact_table(spark, t.facts, with_date=True)
+    as_of = "2026-03-05T12:00:00Z"
+    totals = marts.hourly_totals(facts, as_of)
+    plan = totals._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    plain = marts.hourly_totals(read_fact_table(spark, t.facts), as_of)
+    assert totals.collect() == plain.collect()
+    log = read_metric_log(spark, t.metrics, with_date=True)
+    assert marts.live_kpis(log, as_of).collect() == marts.live_kpis(read_metric_log(spark, t.metrics), as_of).collect()
