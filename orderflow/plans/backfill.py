@@ -3,6 +3,11 @@
 The loaded-file manifest lives beside the fact table.  A run anti-joins the
 scanned lines with the manifest on the file name, so files loaded by an
 earlier run are skipped; the manifest only grows by one row per file.
+
+A run's batch id is one more than the highest in the manifest, and the
+manifest is appended last.  A run that dies before that leaves the manifest
+as it was, so the rerun gets the same batch id and overwrites the same
+``loader=backfill/batch_id=…`` folders instead of loading the files twice.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from orderflow.rules import DEFAULT_RULES, RuleProfile
 from orderflow.schema import FACT_FIELDS
 from orderflow.sources.jsonl import scan_jsonl
 from orderflow.storage import cut_lineage
-from orderflow.streaming.sinks import _fs, next_batch_id, write_batch
+from orderflow.streaming.sinks import _fs, write_batch
 
 LOADER = "backfill"
 
@@ -39,12 +44,14 @@ def load_backfill(
     topic lineage; blank lines give no row, broken lines are error rows.
     """
     spark = lines.sparkSession
-    batch_id = max(next_batch_id(spark, fact_path, LOADER), next_batch_id(spark, error_path, LOADER))
     manifest = manifest_path(fact_path)
     fs, p = _fs(spark, manifest)
+    batch_id = 0
     if fs.exists(p):
-        loaded = spark.read.parquet(manifest).select("file_name").distinct()
-        lines = lines.join(loaded, "file_name", "left_anti")
+        previous = spark.read.parquet(manifest)
+        last = previous.agg(F.max("batch_id")).first()[0]
+        batch_id = 0 if last is None else int(last) + 1
+        lines = lines.join(previous.select("file_name").distinct(), "file_name", "left_anti")
     events = scan_jsonl(lines).drop("line_no")
     staged = cut_lineage(
         enrich_events(events, rules, ingest_at).withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*FACT_FIELDS)

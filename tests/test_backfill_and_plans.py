@@ -144,3 +144,16 @@ def test_results_do_not_depend_on_ansi_mode(spark):
         spark.conf.set("spark.sql.ansi.enabled", before)
     for q, a, b in zip(queries, strict, lenient):
         assert a == b, q.__name__
+
+
+def test_backfill_rerun_after_a_lost_manifest_write_does_not_duplicate(spark, scratch):
+    import shutil
+
+    lines = read_table(spark, data_dir("sf0.001"), "backfill_lines")
+    facts, errors = f"{scratch}/facts", f"{scratch}/errors"
+    n = load_backfill(lines, facts, errors, "2026-03-09T01:00:00Z").count()
+    # Lose the manifest entry, as a run stopped after its data writes would.
+    shutil.rmtree(f"{facts}/_loaded_files")
+    again = load_backfill(lines, facts, errors, "2026-03-09T01:00:00Z").count()
+    assert again == n
+    assert read_fact_table(spark, facts).count() + read_fact_table(spark, errors).count() == n
