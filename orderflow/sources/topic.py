@@ -43,8 +43,14 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Subscribe to one topic; lost offsets are tolerated rather than fatal."""
+    """Subscribe to one topic; lost offsets are tolerated rather than fatal.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch (and so the memory a
+    sink holds); ``min_partitions`` splits large topic partitions into more
+    Spark tasks, so decoding keeps every core busy without a shuffle.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -54,6 +60,8 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
