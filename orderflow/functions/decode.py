@@ -40,8 +40,14 @@ def _member_is_container(raw: Column, name: str) -> Column:
 
 
 def event_struct(text: Column) -> Column:
-    """Parse JSON text into a struct of the 17 event fields (see module doc)."""
-    return F.from_json(text, EVENT_SCHEMA, _JSON_OPTIONS)
+    """Parse JSON text into a struct of the 17 event fields (see module doc).
+
+    Text that does not end with the object's closing brace (after JSON
+    white space) is not one object, even when it starts with one, so it
+    parses to NULL; Spark's parser alone would stop at the first object.
+    """
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.when(closed, F.from_json(text, EVENT_SCHEMA, _JSON_OPTIONS))
 
 
 def event_columns(parsed: Column, raw: Column) -> list[Column]:

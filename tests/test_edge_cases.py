@@ -118,7 +118,8 @@ def test_time_parsing_forms(spark):
 def test_wrong_json_types_become_null(spark):
     texts = ['{"quantity": "3", "unit_price": 1.5, "order_id": "A"}', '{"quantity": 2.0, "unit_price": "1.5"}',
              '{"unit_price": NaN, "order_amount": "NaN"}', '{"category": {"nested": 1}, "order_id": "B", "extra": [1]}',
-             '[{"order_id": "C"}]', "null", "", '{"is_test_event": "true", "quantity": 99999999999}']
+             '[{"order_id": "C"}]', "null", "", '{"is_test_event": "true", "quantity": 99999999999}',
+             '{"order_id": "D"} trailing', '  {"order_id": "E"}\r\n']
     got = decode_messages(_messages(spark, texts)).orderBy("kafka_offset").collect()
     assert (got[0]["quantity"], got[0]["unit_price"], got[0]["order_id"]) == (None, 1.5, "A")
     assert (got[1]["quantity"], got[1]["unit_price"]) == (None, None)
@@ -126,6 +127,7 @@ def test_wrong_json_types_become_null(spark):
     assert (got[3]["category"], got[3]["order_id"]) == (None, "B")
     assert all(all(r[f] is None for f in EVENT_FIELDS) for r in got[4:7])
     assert (got[7]["is_test_event"], got[7]["quantity"]) == (None, None)
+    assert got[8]["order_id"] is None and got[9]["order_id"] == "E"
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
