@@ -11,6 +11,7 @@ collected to the driver.  One writer at a time per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from orderflow.operators.insights import (
 from orderflow.schema import FEED_FIELDS, INSIGHT_FIELDS, INSIGHT_SCHEMA
 from orderflow.storage import cut_lineage, work_dir
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RunReport:
@@ -91,6 +94,7 @@ def run_insight_job(
     candidates = build_insights(fetched_rows, generated_at, explainer, model_provider)
     staged = cut_lineage(new_insights(candidates, stored))
     written = append_insights(staged, table_path)
+    log.info("insight run: fetched %d anomaly rows, stored %d new insights", fetched, written)
     return RunReport(fetched=fetched, written=written, rows=staged)
 
 
