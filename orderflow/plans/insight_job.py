@@ -155,24 +155,31 @@ def drain_backlog(
     return out
 
 
+def batch_feed(batch: DataFrame) -> DataFrame:
+    """The anomaly-feed rows of one fact or error micro-batch: anomalous valid rows and every invalid row."""
+    return batch.filter(F.col("is_anomaly") | (F.col("quality_status") == "invalid")).select(*FEED_FIELDS)
+
+
 def insight_refresher(
-    feed_of: Callable[[], DataFrame],
     table_path: str,
-    limit: int | None = 100,
+    limit: int | None = None,
+    feed_of: Callable[[DataFrame], DataFrame] = batch_feed,
     on_run: Callable[[RunReport], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` follow-up that runs the insight job after each written micro-batch.
-
-    The fact and error sinks are separate queries that finish batches on
-    their own threads; the lock keeps their runs one at a time, so the
-    insight table has a single writer.  ``feed_of`` builds the current feed
-    (it re-reads the tables, so it sees the batch just written).
+    """A ``foreachBatch`` follow-up that runs the insight job on each written micro-batch.
+
+    The run sees only the batch's own feed rows (``feed_of``), so its cost
+    follows the batch, not the size of the fact and error tables; orders
+    already explained and ids already stored are skipped as in any run.  The
+    fact and error sinks are separate queries finishing batches on their
+    own threads; the lock keeps their runs one at a time, so the insight
+    table has a single writer.
     """
     lock = threading.Lock()
 
-    def refresh(_batch: DataFrame, _batch_id: int) -> None:
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
         with lock:
-            report = run_insight_job(feed_of(), table_path, limit)
+            report = run_insight_job(feed_of(batch), table_path, limit)
         if on_run is not None:
             on_run(report)
 
@@ -180,6 +187,6 @@ def insight_refresher(
 
 
 __all__ = [
-    "RunReport", "append_insights", "drain_backlog", "insert_new_insights", "insight_refresher",
+    "RunReport", "append_insights", "batch_feed", "drain_backlog", "insert_new_insights", "insight_refresher",
     "read_insights", "run_insight_job",
 ]

@@ -136,3 +136,18 @@ def test_drain_equals_repeated_runs(spark, scratch):
     assert k > 3
     assert drained == looped
     assert sorted(read_insights(spark, a).collect()) == sorted(read_insights(spark, b).collect())
+
+
+def test_refresher_explains_each_batch_once(spark, scratch):
+    from orderflow.plans.insight_job import insight_refresher
+    from orderflow.sources.tables import read_table
+
+    table = _copy(spark, scratch)
+    reports = []
+    refresh = insight_refresher(table, on_run=reports.append)
+    batch = read_table(spark, data_dir(FOLDER), "error_events")
+    refresh(batch, 0)
+    refresh(batch, 0)
+    assert reports[0].written > 0 and reports[1].written == 0
+    stored = read_insights(spark, table)
+    assert stored.count() == len(_stored()) + reports[0].written
