@@ -177,6 +177,28 @@ def duplicate_events(facts: DataFrame, errors: DataFrame) -> DataFrame:
     return per_id.filter(F.col("copies") > 1)
 
 
+def resent_records(records: DataFrame) -> DataFrame:
+    """Topic records whose key and value were sent more than once in a partition.
+
+    Producer retries and replays put the same message at a later offset
+    (and a copied record can appear twice at one offset).  Messages are
+    grouped by partition, key and a SHA-256 digest of the value, a compact
+    shuffle key for values of any size; counts are combined map-side.
+    """
+    grouped = records.groupBy("partition", "key", F.sha2(F.col("value"), 256).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("offset").alias("distinct_offsets"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    return grouped.filter(F.col("copies") > 1).select(
+        F.col("partition").alias("kafka_partition"), "key", "copies", "distinct_offsets",
+        "first_offset", "last_offset", "first_seen", "last_seen",
+    )
+
+
 def load_reconciliation(routed: DataFrame) -> DataFrame:
     """Per topic partition: records, distinct offsets, offset range and routing counts.
 

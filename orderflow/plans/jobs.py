@@ -141,6 +141,11 @@ def events_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.events_per_second(read_table(spark, data_dir, "order_messages"))
 
 
+def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records sent more than once (same partition, key and value)."""
+    return reports.resent_records(read_table(spark, data_dir, "order_messages"))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, distinct offsets, offset range, valid and invalid counts."""
     return reports.load_reconciliation(enriched(spark, data_dir))
