@@ -212,3 +212,20 @@ def test_two_sample_events_summary(spark):
 def test_insight_schema_order(spark):
     feed = spark.createDataFrame([], FACT_SCHEMA).select(*ins.FEED_FIELDS)
     assert ins.build_insights(feed, "2026-03-02T00:00:00Z").schema.fieldNames() == INSIGHT_SCHEMA.fieldNames()
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.decimals(min_value=0, max_value=10000, places=2).map(float),
+                          st.floats(min_value=1e-6, max_value=1e6, allow_nan=False)), min_size=1, max_size=40),
+       st.integers(min_value=1, max_value=6))
+def test_exact_money_matches_decimal_arithmetic(spark, values, parts):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderflow.functions.money import cents, exact, exact_mean
+
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(parts)
+    row = df.agg(F.sum(exact(F.col("x"))).alias("s"), F.count("x").alias("n")).select(
+        cents(F.col("s")).alias("total"), cents(exact_mean(F.col("s"), F.col("n"))).alias("mean")).first()
+    total = sum(Decimal(repr(v)) for v in values)
+    assert row["total"] == float(total.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    assert row["mean"] == float((total / len(values)).quantize(Decimal("0.01"), ROUND_HALF_UP))
