@@ -145,19 +145,28 @@ class LateDropSink(BatchSink):
     def __init__(self, table_path: str, loader: str, delay_micros: int) -> None:
         super().__init__(table_path, loader, FACT_FIELDS)
         self.delay = delay_micros
+        self._advanced: dict[int, int] | None = None
 
     def _state_path(self) -> str:
         return f"{self.table_path.rstrip('/')}/_watermarks/loader={self.loader}"
 
     def _watermark_before(self, spark: SparkSession, batch_id: int) -> int:
-        from orderflow.streaming.sinks import _fs
-
-        fs, p = _fs(spark, self._state_path())
-        if not fs.exists(p):
-            return 0
-        prior = spark.read.parquet(self._state_path()).filter(F.col("batch_id") < batch_id)
-        row = prior.agg(F.max("watermark_micros")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        """The watermark in force for ``batch_id``.
+
+        After a (re)start the stored watermarks of earlier batches are reduced
+        to one value with an aggregate; batches of this run are kept in memory.
+        """
+        if self._advanced is None:
+            from orderflow.streaming.sinks import _fs
+
+            fs, p = _fs(spark, self._state_path())
+            base = 0
+            if fs.exists(p):
+                prior = spark.read.parquet(self._state_path()).filter(F.col("batch_id") < batch_id)
+                found = prior.agg(F.max("watermark_micros")).first()[0]
+                base = int(found) if found is not None else 0
+            self._advanced = {int(batch_id) - 1: base}
+        return max((w for b, w in self._advanced.items() if b < batch_id), default=0)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -178,6 +187,7 @@ class LateDropSink(BatchSink):
             write_batch(late, self.table_path, self.loader, batch_id, self.columns)
         newest = timed.agg(F.max(F.unix_micros("event_timestamp"))).first()[0]
         advanced = max(watermark, int(newest) - self.delay) if newest is not None else watermark
+        self._advanced[int(batch_id)] = advanced
         spark.createDataFrame([(int(batch_id), advanced)], "batch_id long, watermark_micros long").write.mode("overwrite").parquet(
             f"{self._state_path()}/batch={int(batch_id)}"
         )
