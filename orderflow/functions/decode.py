@@ -27,8 +27,13 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
 def bytes_to_text(value: Column) -> Column:
-    """UTF-8 bytes as text; invalid byte sequences become U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """UTF-8 bytes as text; invalid byte sequences become U+FFFD.
+
+    Validating does not copy the bytes, so only invalid values pay for the
+    repair.
+    """
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(text))
 
 
 def _member_is_quoted(raw: Column, name: str) -> Column:
@@ -46,7 +51,7 @@ def event_struct(text: Column) -> Column:
     white space) is not one object, even when it starts with one, so it
     parses to NULL; Spark's parser alone would stop at the first object.
     """
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    closed = text.endswith("}") | F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
     return F.when(closed, F.from_json(text, EVENT_SCHEMA, _JSON_OPTIONS))
 
 
