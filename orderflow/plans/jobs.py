@@ -68,6 +68,7 @@ def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, data_dir: str, rules=DEFAULT_RULES, ingest_at=INGEST_AT) -> DataFrame:
+    """Decoded records cleaned and flagged: the 30 columns a fact or error row carries."""
     return enrich_events(decoded(spark, data_dir), rules, ingest_at)
 
 
@@ -138,6 +139,7 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records received per broker-time second."""
     return reports.events_per_second(read_table(spark, data_dir, "order_messages"))
 
 
@@ -158,10 +160,12 @@ def _t(spark, data_dir, name):
 
 
 def latest_metric_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics change log collapsed to the latest version of each minute group."""
     return latest_metrics(_t(spark, data_dir, "metric_log"))
 
 
 def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged metric row without window end and batch id (the sales-trends view)."""
     return marts.sales_trends(_t(spark, data_dir, "metric_log"))
 
 
@@ -171,55 +175,68 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored insights without their id (the insight view)."""
     return marts.insight_view(_t(spark, data_dir, "anomaly_insights"))
 
 
 def live_kpis(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """KPI row over the trailing hour of the metrics log, every logged version summed."""
     return marts.live_kpis(_t(spark, data_dir, "metric_log"), as_of)
 
 
 def live_kpis_latest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """KPI row over the trailing hour, reading only the latest version of each metric group."""
     return marts.live_kpis(_t(spark, data_dir, "metric_log"), as_of, latest_only=True)
 
 
 def hourly_totals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Trailing-hour order count, sales, average order value and anomaly count from the facts."""
     return marts.hourly_totals(_t(spark, data_dir, "fact_events"), as_of)
 
 
 def category_sales_last_hour(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Trailing-hour gross sales per category from the metrics log."""
     return marts.category_sales_last_hour(_t(spark, data_dir, "metric_log"), as_of)
 
 
 def channel_sales_last_hour(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Trailing-hour gross sales per sales channel from the metrics log."""
     return marts.channel_sales_last_hour(_t(spark, data_dir, "metric_log"), as_of)
 
 
 def top_category(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The category with the highest trailing-hour sales (ties to the smallest name)."""
     return marts.top_category(_t(spark, data_dir, "metric_log"), as_of)
 
 
 def top_channel(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The sales channel with the highest trailing-hour sales (ties to the smallest name)."""
     return marts.top_channel(_t(spark, data_dir, "metric_log"), as_of)
 
 
 def business_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """One-row summary of the trailing hour: totals, leaders and a plain-English sentence."""
     return marts.business_summary(_t(spark, data_dir, "fact_events"), _t(spark, data_dir, "metric_log"), as_of)
 
 
 def hourly_business_summaries(spark: SparkSession, data_dir: str, start=SUMMARY_FROM, end=SUMMARY_TO) -> DataFrame:
+    """Totals and leaders for every hour of a period, each hour bounded on both sides."""
     return reports.hourly_business_summaries(_t(spark, data_dir, "fact_events"), _t(spark, data_dir, "metric_log"), start, end)
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based risk score and level for every anomaly-feed row."""
     return ins.with_risk(feed(spark, data_dir)).select("order_id", "anomaly_reason", "quantity", "order_amount", "risk_score", "risk_level")
 
 
 def insight_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explanation sentence and recommended action for every anomaly-feed row."""
     built = ins.build_insights(feed(spark, data_dir), GENERATED_AT)
     return built.select("order_id", "anomaly_reason", "risk_level", "anomaly_explanation", "recommended_action")
 
 
 def insight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable insight id (SHA-256 of order and reason) for every anomaly-feed row."""
     return feed(spark, data_dir).select("order_id", "anomaly_reason", ins.insight_id().alias("insight_id"))
 
 
@@ -229,14 +246,17 @@ def all_insights(spark: SparkSession, data_dir: str, generated_at=GENERATED_AT)
 
 
 def unexplained_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly-feed rows whose order has no stored insight yet."""
     return ins.unexplained_anomalies(feed(spark, data_dir), _t(spark, data_dir, "anomaly_insights"))
 
 
 def newest_unexplained(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The newest ``n`` unexplained anomaly rows, the batch an insight run works on."""
     return ins.newest(unexplained_anomalies(spark, data_dir), n)
 
 
 def latest_insights(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recently generated stored insights."""
     view = insight_view(spark, data_dir)
     first = ["generated_at", "order_id", "anomaly_reason", "event_timestamp"]
     order = [F.col("generated_at").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in first[1:]]
@@ -257,46 +277,57 @@ def custom_explainer_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean risk score and number of stored insights."""
     return reports.average_risk_score(_t(spark, data_dir, "anomaly_insights"))
 
 
 def orders_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored insight rows with an order id, per risk level."""
     return reports.orders_by_risk_level(_t(spark, data_dir, "anomaly_insights"))
 
 
 def insight_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored insights for review: order, level, reason, explanation, action."""
     return reports.insight_list(_t(spark, data_dir, "anomaly_insights"))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, as_of=AS_OF, currencies=None, channels=None, categories=None) -> DataFrame:
+    """Trailing-hour KPI cards over the latest metric versions, optionally sliced by dimension."""
     return reports.kpi_cards(latest_metric_versions(spark, data_dir), as_of, currencies, channels, categories)
 
 
 def sales_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales per minute window over the latest metric versions."""
     return reports.sales_over_time(latest_metric_versions(spark, data_dir))
 
 
 def sales_by_category_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales per minute window and category over the latest metric versions."""
     return reports.sales_by_category_over_time(latest_metric_versions(spark, data_dir))
 
 
 def orders_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per sales channel over the latest metric versions."""
     return reports.orders_by_channel(latest_metric_versions(spark, data_dir))
 
 
 def category_currency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, gross sales and weighted average per category and currency."""
     return reports.category_currency_matrix(latest_metric_versions(spark, data_dir))
 
 
 def anomaly_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order, reason, channel and amount of every anomaly-feed row."""
     return reports.anomaly_list(feed(spark, data_dir))
 
 
 def anomalies_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly-feed rows per reason, the NULL reason included."""
     return reports.anomalies_by_reason(feed(spark, data_dir))
 
 
 def invalid_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rows over fact plus error rows."""
     return reports.invalid_event_rate(_t(spark, data_dir, "fact_events"), _t(spark, data_dir, "error_events"))
 
 
@@ -306,10 +337,12 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per micro-batch in each curated table."""
     return reports.rows_per_batch({n: _t(spark, data_dir, n) for n in ("fact_events", "error_events", "metric_log")})
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each curated table."""
     return reports.table_counts({n: _t(spark, data_dir, n) for n in ("fact_events", "error_events", "metric_log", "anomaly_insights")})
 
 
@@ -324,6 +357,7 @@ def mart_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming and loading
 
 def stream_tables(spark: SparkSession, name: str, late_drops: bool = False) -> StreamTables:
+    """Fresh output folders for one streaming run, under the session's checkpoint directory."""
     base = work_dir(spark, name)
     return StreamTables(
         facts=f"{base}/fact_events", errors=f"{base}/error_events", metrics=f"{base}/metric_log",
@@ -353,18 +387,22 @@ def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every topic record once; return the rows the fact sink wrote."""
     return read_fact_table(spark, _stream_once(spark, data_dir, "stream_facts").facts)
 
 
 def stream_error_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every topic record once; return the rows the error sink wrote."""
     return read_fact_table(spark, _stream_once(spark, data_dir, "stream_errors").errors)
 
 
 def stream_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every topic record once; return the metrics change log it wrote."""
     return read_metric_log(spark, _stream_once(spark, data_dir, "stream_metrics").metrics)
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every topic record once; return the latest logged version of every metric group."""
     log = read_metric_log(spark, _stream_once(spark, data_dir, "stream_latest").metrics)
     return latest_metrics(log).select(*METRIC_FIELDS)
 
