@@ -5,13 +5,16 @@ hundredths of their union.  The join runs in four steps:
 
 1. Every set is cut by hash ranges into so many parts that two sets which
    link agree in at least one whole part.  Sets that share a part meet, and
-   the smallest document id among them becomes the centre of a group.
-2. Each document is compared with the centres it met.  Most near copies link
-   here, whatever their number.
-3. A document that met a centre without joining its component may still link
-   to another member of that group.  The token-group matrix stores the union
-   of each group's n-grams; only groups whose union holds enough of the
-   document's n-grams are opened, and their members compared.
+   the smallest document id among them becomes the centre of a group.  N-grams
+   of passages that very many documents hold are left out of the parts, so
+   such a passage alone makes no documents meet.
+2. Each group is compared within itself.  Its token-group matrix holds which
+   documents have which n-grams.  A document whose n-grams the others hold too
+   few of is passed over; for the rest the group is opened, and the overlap
+   with each member counted.
+3. Groups too large for one task are compared in chunks, each with the centre.
+   That links most near copies.  Only documents still apart from the centre
+   are then compared with the other chunks.
 4. All links are merged into connected components.
 
 Nothing is capped or sampled: the parts, the bound and the comparisons are exact.
@@ -31,8 +34,12 @@ from orderflow.llm.id_filter import drop_ids, split_by_ids
 from orderflow.llm.shingles import mix, shingle_sets
 from orderflow.storage import cut_lineage
 
-#: Members whose n-grams one row of the token-group matrix unites, about.
-GROUP_MEMBERS = 32
+#: N-grams of the documents that one task compares, about; larger groups are compared in chunks.
+GROUP_SHINGLES = 250_000
+#: An n-gram is common if one document in so many holds it; at most so many n-grams are treated as common.
+COMMON, MOST_COMMON = 1000, 1_000_000
+#: Further cuts for sets with many empty parts.
+CUTS = 12
 #: Growth of set sizes within one size class.
 CLASS_GROWTH = 1.4
 
@@ -42,33 +49,73 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
 
     Sets A and B that link differ in at most (100 - percent) / (100 + percent)
     of ``|A| + |B|`` elements.  With more parts than that they agree in one.
-    Parts in which both are empty prove nothing, so there are spare ones.
+    Empty parts say nothing, so there are spare ones.
     """
     out, top = [], 1
     while not out or out[-1][0] < largest:
         parts = (100 - percent) * 2 * top // (100 + percent) + 1
-        spare = 0 if parts == 1 else 2 + parts // 25
+        spare = 0 if parts == 1 else 2 + parts * 6 // 100
         out.append((top, parts + spare, spare))
         top = max(top + 1, int(top * CLASS_GROWTH), -(-top * 100 // percent))
     return out
 
 
-def part_signatures(own: np.ndarray, level: int, parts: int, spare: int) -> np.ndarray:
-    """A hash for each non-empty part of the ascending set ``own``.
-
-    A set with more empty parts than there are spare ones also gets a hash
-    for each empty part, as it may agree with another such set in those only.
-    """
-    salt = np.uint64(level * 1_000_003 + 1)
-    if parts == 1:
-        return mix(mix(own).sum(dtype=np.uint64, keepdims=True) + salt)
+def part_signatures(own: np.ndarray, salt: int, parts: int) -> np.ndarray:
+    """A hash for each non-empty part of the ascending set ``own``."""
+    mark = np.uint64(salt << 32)
+    if parts == 1 or not len(own):
+        return mix(mix(own).sum(dtype=np.uint64, keepdims=True) + mark)[: len(own)]
     part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-    made = mix(np.add.reduceat(mix(own), first) + mix(part[first] + (salt << np.uint64(32))))
-    if parts - len(first) > spare:
-        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-        made = np.concatenate((made, mix(mix(empty + (salt << np.uint64(32))) ^ np.uint64(0x5BD1E995))))
-    return made
+    return mix(np.add.reduceat(mix(own), first) + mix(part[first] + mark))
+
+
+def signatures(own: np.ndarray, common: np.ndarray, percent: int, classes: list) -> list[np.ndarray]:
+    """Hashes of which two sets that link share at least one.
+
+    They agree in more parts than there are spare ones; if one of them has no
+    more empty parts than that, they agree in a part that isn't empty.  A set
+    with more is cut anew, by other hashes, until it has few enough.  As the
+    other set of a pair does the same, the two have all cuts in common up to
+    the first that is enough for one of them.  The first cut leaves out common
+    elements: without them both sets differ in no more parts than before.
+    """
+    rare = own[common[np.minimum(np.searchsorted(common, own), len(common) - 1)] != own] if len(common) else own
+    out = []
+    for level in _classes_of(len(own), percent, classes):
+        _, parts, spare = classes[level]
+        for cut in range(CUTS + 1):
+            chosen = rare if cut == 0 else np.sort(mix(own + np.uint64(cut)))
+            made = part_signatures(chosen, level * (CUTS + 1) + cut, parts)
+            out.append(made)
+            if parts - len(made) <= spare:
+                break
+        else:
+            # Practically never: with so bad luck in every cut, all such sets of a size class meet.
+            out.append(mix(np.array([level], np.uint64)))
+    return out
+
+
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Ascending hashes of n-grams that one document in ``COMMON`` holds, or more.
+
+    All texts are counted, but an n-gram seen once or twice in a batch isn't
+    worth sending.  Any choice of common n-grams gives the same links; of more
+    than ``MOST_COMMON`` the most frequent are used.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(1), width))
+            if sets:
+                seen, times = np.unique(np.concatenate(sets), return_counts=True)
+                often = times > 2
+                yield pa.RecordBatch.from_arrays([pa.array(seen[often].view(np.int64)), pa.array(times[often])], ["token", "n"])
+
+    total = texts.count()
+    often = (texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") >= max(10, total // COMMON)).orderBy(F.desc("n"), "token").limit(MOST_COMMON))
+    return np.sort(np.array([r.token for r in often.select("token").collect()], np.int64).view(np.uint64))
 
 
 def _classes_of(n: int, percent: int, classes: list) -> list[int]:
@@ -77,7 +124,7 @@ def _classes_of(n: int, percent: int, classes: list) -> list[int]:
     return [level, level + 1] if n * 100 >= percent * (classes[level][0] + 1) else [level]
 
 
-def _signed(batch: pa.RecordBatch, width: int, percent: int, folders: int, known: dict) -> Iterator[tuple]:
+def _signed(batch: pa.RecordBatch, width: int, percent: int, folders: int, known: dict, common: np.ndarray) -> Iterator[tuple]:
     """Folder, hashes and ids to shuffle, after copies within this task are folded into their first."""
     ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
     rows, hashes, owners = [], [], []
@@ -91,8 +138,7 @@ def _signed(batch: pa.RecordBatch, width: int, percent: int, folders: int, known
             if same == doc:
                 if n * 2 > classes[-1][0]:
                     classes = size_classes(percent, n * 4)
-                for level in _classes_of(n, percent, classes):
-                    made = part_signatures(own, level, *classes[level][1:])
+                for made in signatures(own, common, percent, classes):
                     hashes.append(made)
                     owners.append(np.full(len(made), doc, np.int64))
         rows.append((doc, same, n))
@@ -138,57 +184,64 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(made, ["doc", "other", "n"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``."""
+class GroupMatrix:
+    """The token-group matrix of one group: which n-grams its documents hold, and how many hold each."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        _, self.tokens, self.held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.flags = np.zeros(len(self.held), bool)
+
+    def linked(self, k: int) -> np.ndarray:
+        """Documents that link with the ``k``-th, itself included; only it, unopened, if the others hold too few of its n-grams."""
+        own = self.tokens[self.starts[k] : self.starts[k] + self.sizes[k]]
+        if 100 * int((self.held[own] > 1).sum()) < self.percent * len(own):
+            return np.array([k])
+        self.flags[own] = True
+        shared = np.add.reduceat(self.flags[self.tokens], self.starts, dtype=np.int64)
+        self.flags[own] = False
+        return np.flatnonzero(100 * shared >= self.percent * (self.sizes + len(own) - shared))
+
+
+def _links_within(matrix: GroupMatrix, queries: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever the queries' links connect, one for each newly reached document."""
+    root = np.full(len(matrix.sizes), -1)
+    for start in np.flatnonzero(queries).tolist():
+        reached = [start] if root[start] < 0 else []
+        root[start] = start if root[start] < 0 else root[start]
+        while reached:
+            k = reached.pop()
+            if queries[k]:
+                for near in matrix.linked(k).tolist():
+                    if root[near] < 0:
+                        root[near] = root[start]
+                        reached.append(near)
+                        yield k, near
+                    elif root[near] != root[start]:
+                        yield k, near
+
+
+def _group_links(named: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) within each group of ``placed`` (doc, centre, chunk, asks), from the documents that ask."""
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            said = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                total = len(x) + len(y)
-                if min(len(x), len(y)) * 100 < percent * max(len(x), len(y)):
-                    said.append(False)
-                    continue
-                both = np.sort(np.concatenate((x, y)), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                said.append(100 * common >= percent * (total - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(said, pa.bool_())], ["a", "b", "linked"])
-
-    left, right = (sets.select(F.col("doc").alias(x), F.col("own").alias(f"{x}_own")) for x in "ab")
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "a_own", "b_own")
-            .mapInArrow(linked, "a long, b long, linked boolean"))
-
-
-def _opened_groups(failed: DataFrame, met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a document and the members of each group whose n-gram union holds enough of it.
-
-    ``failed`` has (a, b): a document and the centre of a group it met.
-    """
-    members = met.join(failed.select("b").distinct(), "b", "left_semi")
-    sizes = members.groupBy("b").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("chunks"))
-    members = members.join(sizes, "b").select("b", "a", F.pmod(F.xxhash64("a"), "chunks").alias("chunk"))
-
-    def unite(table: pa.Table) -> pa.Table:
-        joined = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("own")]))
-        return table.slice(0, 1).select(["b", "chunk"]).append_column("tokens", pa.array([joined.tobytes()], pa.binary()))
-
-    matrix = (members.join(sets.withColumnRenamed("doc", "a"), "a").select("b", "chunk", "own")
-              .groupBy("b", "chunk").applyInArrow(unite, "b long, chunk long, tokens binary"))
+            sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(4), width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(4)), sets], ["doc", "centre", "chunk", "asks", "own"])
 
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for own, tokens in zip(batch.column(3), batch.column(4), strict=True):
-                own, tokens = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(tokens.as_buffer(), np.uint64)
-                found = tokens[np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)] == own
-                keep.append(100 * int(found.sum()) >= percent * len(own))
-            yield batch.select([0, 1, 2]).filter(pa.array(keep, pa.bool_()))
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc")
+        docs = table.column("doc").to_pylist()
+        matrix = GroupMatrix([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("own")], percent)
+        found = list(_links_within(matrix, table.column("asks").to_numpy()))
+        return pa.table({"a": pa.array([docs[x] for x, _ in found], pa.int64()), "b": pa.array([docs[y] for _, y in found], pa.int64())})
 
-    open_ = (failed.join(sets.withColumnRenamed("doc", "a"), "a").join(matrix, "b")
-             .select("a", "b", "chunk", "own", "tokens").mapInArrow(bound, "a long, b long, chunk long"))
-    return (open_.join(members.withColumnRenamed("a", "member"), ["b", "chunk"])
-            .select("a", F.col("member").alias("b")).filter("a <> b"))
+    texts = split_by_ids(named, "doc", placed.select("doc").distinct(), "doc")[0]
+    return (placed.join(texts, "doc").select("doc", "centre", "chunk", "asks", "words")
+            .mapInArrow(hashed, "doc long, centre long, chunk string, asks boolean, own binary")
+            .groupBy("centre", "chunk").applyInArrow(link, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,13 +255,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     """
     spark = docs.sparkSession
     named = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("words")).filter("doc is not null")
+    common = spark.sparkContext.broadcast(common_shingles(named, width))
     folders = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
         for batch in batches:
             if batch.num_rows:
-                made = list(zip(*_signed(batch, width, percent, folders, known), strict=True))
+                made = list(zip(*_signed(batch, width, percent, folders, known, common.value), strict=True))
                 kinds = (pa.int64(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(made, kinds, strict=True)], ["folder", "hashes", "owners"])
 
@@ -216,30 +270,32 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     found = cut_lineage(shuffled.mapInArrow(_met, "doc long, other long, n long"))
     # Copies folded within a task follow the document they were folded into.
     rows = found.filter("n is not null")
-    met = cut_lineage(found.filter("n is null").select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct())
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets_ = pa.array([x.tobytes() for x in shingle_sets(batch.column(1), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets_], ["doc", "own"])
-
-    wanted = met.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = cut_lineage(split_by_ids(named, "doc", wanted, "doc")[0].mapInArrow(hashed, "doc long, own binary"))
-    compared = cut_lineage(_compare(met, sets, percent))
-    links = compared.filter("linked").select("a", "b")
-    if not compared.filter("not linked").isEmpty():
+    met = found.filter("n is null").select("doc", F.col("other").alias("centre")).distinct()
+    sizes = rows.select("doc", "n").distinct()
+    members = met.join(sizes, "doc")
+    chunks = members.groupBy("centre").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("chunks"))
+    part = F.pmod(F.xxhash64("doc", F.lit(1)), "chunks")
+    members = cut_lineage(members.join(chunks, "centre").select("doc", "centre", part.alias("part"), "chunks"))
+    # A large group is compared in chunks, each with the group's centre.
+    centres = members.select(F.col("centre").alias("doc"), "centre", "part").distinct()
+    placed = members.select("doc", "centre", "part").union(centres).select("doc", "centre", F.col("part").cast("string").alias("chunk"), F.lit(True).alias("asks"))
+    links = cut_lineage(_group_links(named, placed, width, percent))
+
+    # Documents of large groups that haven't joined their centre may link to one in another chunk.
+    large = members.filter("chunks > 1")
+    if not large.isEmpty():
         near = components(links, "a", "b")
-        at_a, at_b = (near.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-
-        def apart(pairs: DataFrame) -> DataFrame:
-            """Pairs whose ends are in different components so far."""
-            return (pairs.join(at_a, "a", "left").join(at_b, "b", "left")
-                    .filter("coalesce(in_a, a) <> coalesce(in_b, b)").select("a", "b"))
-
-        failed = cut_lineage(apart(compared.filter("not linked").select("a", "b").distinct()))
-        if not failed.isEmpty():
-            pairs = apart(_opened_groups(failed, met, sets, percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            links = links.union(_compare(pairs.distinct(), sets, percent).filter("linked").select("a", "b"))
+        own, mid = near.select(F.col("node").alias("doc"), F.col("component").alias("of_doc")), near.select(F.col("node").alias("centre"), F.col("component").alias("of_centre"))
+        apart = cut_lineage(large.join(own, "doc", "left").join(mid, "centre", "left")
+                            .filter("coalesce(of_doc, doc) <> coalesce(of_centre, centre)").select("doc", "centre", "part", "chunks"))
+        if not apart.isEmpty():
+            blocks = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+            asking = apart.select("doc", "centre", "part", F.explode(blocks).alias("to")).filter("part <> to")
+            asked = large.join(apart.select("centre", F.col("part").alias("from")).distinct(), "centre").filter("part <> from")
+            pair = F.concat_ws("-", "part", "to")
+            placed = (asking.select("doc", "centre", pair.alias("chunk"), F.lit(True).alias("asks"))
+                      .union(asked.select("doc", "centre", F.concat_ws("-", "from", "part").alias("chunk"), F.lit(False).alias("asks"))))
+            links = links.union(_group_links(named, placed, width, percent))
     links = links.union(rows.filter("doc <> other").select("doc", "other"))
     merged = components(links, "a", "b")
     return (rows.join(merged, rows.doc == merged.node, "left")
