@@ -22,6 +22,7 @@ Nothing is capped or sampled: the parts, the bound and the comparisons are exact
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ GROUP_SHINGLES = 250_000
 COMMON, MOST_COMMON = 1000, 1_000_000
 #: Further cuts for sets with many empty parts.
 CUTS = 12
+#: Bytes shuffled of each hash; sets that meet by a rare collision are only compared in vain.
+HASH_BYTES = 6
 #: Growth of set sizes within one size class.
 CLASS_GROWTH = 1.4
 
@@ -51,11 +54,19 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
     of ``|A| + |B|`` elements.  With more parts than that they agree in one.
     Empty parts say nothing, so there are spare ones.
     """
-    out, top = [], 1
+    out, top, least = [], 1, 1
     while not out or out[-1][0] < largest:
-        parts = (100 - percent) * 2 * top // (100 + percent) + 1
-        spare = 0 if parts == 1 else 2 + parts * 6 // 100
-        out.append((top, parts + spare, spare))
+        differ = (100 - percent) * 2 * top // (100 + percent)
+
+        def hashes(spare: int, differ: int = differ, least: int = least) -> float:
+            """Hashes to expect of a set of the class's least size, which is cut anew if by chance too many parts are empty."""
+            parts = differ + 1 + spare
+            empty = parts * math.exp(-least / parts)
+            return parts / max(1e-9, 0.5 + 0.5 * math.erf((spare + 0.5 - empty) / math.sqrt(2 * empty)))
+
+        spare = min(range(differ + 2), key=hashes) if differ else 0
+        out.append((top, differ + 1 + spare, spare))
+        least = -(-percent * (top + 1) // 100)
         top = max(top + 1, int(top * CLASS_GROWTH), -(-top * 100 // percent))
     return out
 
@@ -152,7 +163,7 @@ def _signed(batch: pa.RecordBatch, width: int, percent: int, folders: int, known
         hashes, owners = hashes[order], owners[order]
         for k in np.flatnonzero(np.diff(bounds)).tolist():
             a, b = bounds[k], bounds[k + 1]
-            yield k, hashes[a:b].tobytes(), owners[a:b].tobytes()
+            yield k, hashes[a:b].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes(), owners[a:b].tobytes()
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +172,9 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for h, o in zip(batch.column(1), batch.column(2), strict=True):
             if h.is_valid:
-                hashes.append(np.frombuffer(h.as_buffer(), np.uint64))
+                wide = np.zeros((len(h.as_buffer()) // HASH_BYTES, 8), np.uint8)
+                wide[:, :HASH_BYTES] = np.frombuffer(h.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
+                hashes.append(wide.view(np.uint64).ravel())
                 owners.append(np.frombuffer(o.as_buffer(), np.int64))
             else:
                 flat = np.frombuffer(o.as_buffer(), np.int64).reshape(-1, 3)
@@ -226,21 +239,17 @@ def _links_within(matrix: GroupMatrix, queries: np.ndarray) -> Iterator[tuple[in
 def _group_links(named: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) within each group of ``placed`` (doc, centre, chunk, asks), from the documents that ask."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(4), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(4)), sets], ["doc", "centre", "chunk", "asks", "own"])
-
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
         docs = table.column("doc").to_pylist()
-        matrix = GroupMatrix([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("own")], percent)
+        words = table.column("words").combine_chunks()
+        matrix = GroupMatrix(list(shingle_sets(words.combine_chunks() if isinstance(words, pa.ChunkedArray) else words, width)), percent)
         found = list(_links_within(matrix, table.column("asks").to_numpy()))
         return pa.table({"a": pa.array([docs[x] for x, _ in found], pa.int64()), "b": pa.array([docs[y] for _, y in found], pa.int64())})
 
     texts = split_by_ids(named, "doc", placed.select("doc").distinct(), "doc")[0]
+    # Texts are smaller to shuffle than their n-grams.
     return (placed.join(texts, "doc").select("doc", "centre", "chunk", "asks", "words")
-            .mapInArrow(hashed, "doc long, centre long, chunk string, asks boolean, own binary")
             .groupBy("centre", "chunk").applyInArrow(link, "a long, b long"))
 
 
