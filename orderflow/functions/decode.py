@@ -4,13 +4,14 @@
 malformed text, arrays, ``null`` and empty input become a row of NULLs, a
 member of the wrong JSON type becomes NULL while the others survive, unknown
 members are ignored and the non-standard ``NaN``/``Infinity`` number tokens
-are accepted.  Two of its conveniences are undone here, cheaply:
+are accepted.  Some of its conveniences are undone here, cheaply:
 
 * a *quoted* ``"NaN"``/``"Infinity"`` in a number field is text, so NULL;
 * an object or array in a text field is not text, so NULL (Spark would
-  return its JSON source).
+  return its JSON source);
+* a number in a text field keeps the digits it was written with.
 
-Both guards only look at the raw text on the rare rows where the typed value
+These guards only look at the raw text on the rare rows where the typed value
 is suspicious, so the common path stays one ``from_json`` call.
 """
 
@@ -23,7 +24,10 @@ from pyspark.sql import types as T
 from orderflow.functions.memo import per_context
 from orderflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Wrapped text and the member that follows it, which is read only if the text is one whole value.
+_WRAPPED = T.StructType([T.StructField("_text", EVENT_SCHEMA), T.StructField("_after", T.IntegerType())])
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def bytes_to_text(value: Column) -> Column:
@@ -44,15 +48,21 @@ def _member_is_container(raw: Column, name: str) -> Column:
     return raw.rlike(r'"' + name + r'"\s*:\s*[\[{]')
 
 
+def _number_of(name: str) -> str:
+    """Pattern of a member whose value is a number; its group is the number as written."""
+    return rf'"{name}"\s*:\s*({_NUMBER})\s*[,}}]'
+
+
 def event_struct(text: Column) -> Column:
     """Parse JSON text into a struct of the 17 event fields (see module doc).
 
-    Text that does not end with the object's closing brace (after JSON
-    white space) is not one object, even when it starts with one, so it
-    parses to NULL; Spark's parser alone would stop at the first object.
+    Spark's parser stops at the end of the first object and ignores what
+    follows.  The text is therefore parsed as a member of a larger object:
+    if more than one value is there, the parser fails or never reaches the
+    member behind it.
     """
-    closed = text.endswith("}") | F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.when(closed, F.from_json(text, EVENT_SCHEMA, _JSON_OPTIONS))
+    wrapped = F.from_json(F.concat(F.lit('{"_text":'), text, F.lit(',"_after":1}')), _WRAPPED, _JSON_OPTIONS)
+    return F.transform(F.array(wrapped), lambda w: F.when(w["_after"] == 1, w["_text"]))[0]
 
 
 def event_columns(parsed: Column, raw: Column) -> list[Column]:
@@ -83,7 +93,7 @@ def _guarded_fields(parsed: Column, raw: Column) -> list[Column]:
             c = F.when(
                 c.startswith("{") | c.startswith("["),
                 F.when(_member_is_container(raw, f.name), F.lit(None).cast("string")).otherwise(c),
-            ).otherwise(c)
+            ).when(c.rlike(rf"^{_NUMBER}\z") & raw.rlike(_number_of(f.name)), F.regexp_extract(raw, _number_of(f.name), 1)).otherwise(c)
         cols.append(c.alias(f.name))
     return cols
 
@@ -100,11 +110,4 @@ def with_parsed_event(df, raw_col: str = "_raw", name: str = "_event"):
     return df.select("*", F.inline(F.array(parsed)))
 
 
-def decode_event_text(df, text_col: str, keep: list[str] | None = None):
-    """Replace ``text_col`` by the 17 decoded fields, keeping the ``keep`` columns in front."""
-    keep = keep or []
-    staged = with_parsed_event(df.select(*[F.col(k) for k in keep], F.col(text_col).alias("_raw")))
-    return staged.select(*[F.col(k) for k in keep], *named_event_columns())
-
-
-__all__ = ["EVENT_FIELDS", "bytes_to_text", "decode_event_text", "event_columns", "event_struct", "with_parsed_event"]
+__all__ = ["EVENT_FIELDS", "bytes_to_text", "event_columns", "event_struct", "with_parsed_event"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or a space, time, an optional fraction of
 # up to 6 digits and an optional 'Z' or +hh:mm / -hh:mm offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_SECOND = 1_000_000

@@ -67,6 +67,16 @@ def trailing_metrics(metric_log: DataFrame, as_of=None) -> DataFrame:
     return after(metric_log, "window_end", since(as_of))
 
 
+def recent_versions(metric_log: DataFrame, as_of=None) -> DataFrame:
+    """Latest versions of the metric groups, without groups that began before all windows of the trailing hour.
+
+    All versions of a group share their window's start, so none of a group
+    in the trailing hour is lost, and the scan skips the older log.
+    """
+    first = trailing_metrics(metric_log, as_of).agg(F.min("window_start")).scalar()
+    return latest_metrics(metric_log.filter(F.col("window_start") >= first))
+
+
 def live_kpis(metric_log: DataFrame, as_of=None, latest_only: bool = False) -> DataFrame:
     """One KPI row over the trailing hour of the metrics log.
 
@@ -75,7 +85,7 @@ def live_kpis(metric_log: DataFrame, as_of=None, latest_only: bool = False) -> D
     version of each group.  Sums are exact and unrounded; the average is the
     unweighted mean of the per-group averages.  All NULL without rows.
     """
-    log = latest_metrics(metric_log) if latest_only else metric_log
+    log = recent_versions(metric_log, as_of) if latest_only else metric_log
     rows = trailing_metrics(log, as_of)
     return rows.agg(
         F.max("window_end").alias("latest_window"),

@@ -103,7 +103,6 @@ def drain_backlog(
     table_path: str,
     limit: int = 100,
     start: dt.datetime | str = "2026-03-02T00:00:00Z",
-    max_runs: int | None = None,
     explainer: Explainer = template_explainer,
 ) -> DataFrame:
     """Run the insight job until a run stores nothing; returns every stored row with its ``run_no``.
@@ -130,13 +129,18 @@ def drain_backlog(
     appended_path = work_dir(spark, "drain_appended")
     outputs = []
     k = 0
-    while max_runs is None or k < max_runs:
+    while True:
         k += 1
         remaining = candidates
         if outputs:
             done = spark.read.parquet(appended_path)
-            remaining = remaining.join(done.select("order_id").distinct(), "order_id", "left_anti").join(
-                done.select(F.col("insight_id").alias("_id")).distinct(), "_id", "left_anti"
+            # A stored id isn't written again, but its rows without an order still use up the limit.
+            written_ids = done.select(F.col("insight_id").alias("_id")).distinct().withColumn("_written", F.lit(True))
+            remaining = (
+                remaining.join(done.select("order_id").distinct(), "order_id", "left_anti")
+                .join(written_ids, "_id", "left")
+                .withColumn("_stored", F.col("_stored") | F.coalesce(F.col("_written"), F.lit(False)))
+                .drop("_written")
             )
         fetched = newest(remaining, limit)
         fresh = fetched.filter(~F.col("_stored")).select(*FEED_FIELDS)

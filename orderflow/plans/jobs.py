@@ -34,7 +34,7 @@ from orderflow.rules import DEFAULT_RULES, NOTEBOOK_RULES
 from orderflow.schema import FACT_FIELDS, METRIC_FIELDS
 from orderflow.sources.jsonl import scan_jsonl
 from orderflow.sources.publish import encode_events
-from orderflow.sources.tables import read_table, small_input_parallelism, table_path
+from orderflow.sources.tables import read_table, table_path
 from orderflow.sources.topic import decode_messages, read_record_files_stream, replay_from_offsets
 from orderflow.storage import work_dir
 from orderflow.streaming.pipeline import BACKLOG_TRIGGER, StreamTables, await_all, start_console_metrics, start_sales_stream
@@ -293,7 +293,8 @@ def insight_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str, as_of=AS_OF, currencies=None, channels=None, categories=None) -> DataFrame:
     """Trailing-hour KPI cards over the latest metric versions, optionally sliced by dimension."""
-    return reports.kpi_cards(latest_metric_versions(spark, data_dir), as_of, currencies, channels, categories)
+    recent = marts.recent_versions(_t(spark, data_dir, "metric_log"), as_of)
+    return reports.kpi_cards(recent, as_of, currencies, channels, categories)
 
 
 def sales_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,9 +371,7 @@ def run_stream_over(spark: SparkSession, records_path: str, name: str, rules=DEF
     """Run the streaming job over landed topic records until the backlog is consumed."""
     tables = stream_tables(spark, name, late_drops)
     records = read_record_files_stream(spark, records_path, max_files_per_trigger)
-    rebalance = small_input_parallelism(spark, records_path)
-    queries = start_sales_stream(records, tables, rules, BACKLOG_TRIGGER, loader=loader, rebalance=rebalance)
-    await_all(queries)
+    await_all(start_sales_stream(records, tables, rules, BACKLOG_TRIGGER, loader=loader))
     return tables
 
 
@@ -416,7 +415,14 @@ def notebook_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def console_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream metrics to the console once over the backlog; returns each micro-batch's progress."""
     records = read_record_files_stream(spark, table_path(data_dir, "order_messages"))
-    query = start_console_metrics(records, trigger=BACKLOG_TRIGGER)
+    # A query keeps as many progress reports as the session said at its start.
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, str(2**31 - 1))
+    try:
+        query = start_console_metrics(records, trigger=BACKLOG_TRIGGER)
+    finally:
+        spark.conf.set(kept, before)
     await_all([query])
     progress = [
         (int(p["batchId"]), int(p.get("numInputRows", 0)), int(p.get("sink", {}).get("numOutputRows", -1)))

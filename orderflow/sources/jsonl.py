@@ -47,6 +47,6 @@ def scan_jsonl(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), "^" + _BOM, "")
     staged = with_parsed_event(
-        lines.select("file_name", "line_no", text.alias("_raw")).filter(~F.col("_raw").rlike(r"^[ \t\r\n]*$"))
+        lines.select("file_name", "line_no", text.alias("_raw")).filter(~F.col("_raw").rlike(r"^[ \t\r\n]*\z"))
     )
     return staged.select("file_name", "line_no", *named_event_columns())

@@ -99,13 +99,14 @@ def start_console_metrics(records: DataFrame, rules: RuleProfile = DEFAULT_RULES
         metrics.writeStream.format("console")
         .outputMode("update")
         .option("truncate", "false")
+        .option("numRows", 2**31 - 1)
         .trigger(**(trigger or TRIGGER))
         .start()
     )
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait until every query ends; on the first failure stop all of them and raise its error."""
+    """Wait until every query ends; on the first failure, or after ``timeout_s``, stop all of them and raise an error."""
     deadline = None if timeout_s is None else dt.datetime.now() + dt.timedelta(seconds=timeout_s)
     try:
         while any(q.isActive for q in queries):
@@ -114,8 +115,8 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) ->
                     q.awaitTermination(1)
                 if not q.isActive and q.exception() is not None:
                     raise q.exception()
-            if deadline is not None and dt.datetime.now() >= deadline:
-                break
+            if deadline is not None and dt.datetime.now() >= deadline and any(q.isActive for q in queries):
+                raise TimeoutError(f"streaming queries still ran after {timeout_s} s")
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
