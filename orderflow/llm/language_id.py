@@ -28,8 +28,8 @@ SAMPLE_TEXTS = 1000
 ROUNDS = 3
 #: Longest piece used, in characters; characters scored at once; distinct words whose scores a task keeps.
 LONGEST = 12
-SLICE_CHARS = 4_000_000
-KEPT_WORDS = 1_000_000
+SLICE_CHARS = 2_000_000
+KEPT_WORDS = 250_000
 #: Probability of a letter that no piece covers.
 UNKNOWN = 1e-7
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -70,7 +70,7 @@ class Pieces:
                 row: list[np.ndarray | None] = []
                 for size in range(1, min(LONGEST, end) + 1):
                     none = self.size + (size > 1)
-                    ids = np.fromiter((get(w[end - size : end], none) for w in own), np.int64, len(own))
+                    ids = np.fromiter((get(w[end - size : end], none) for w in own), np.int32, len(own))
                     row.append(ids if size == 1 or (ids <= self.size).any() else None)
                 found.append(row)
             yield at, found
