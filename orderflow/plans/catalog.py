@@ -24,11 +24,11 @@ def _columns(schema: T.StructType, skip: tuple[str, ...] = ()) -> str:
 def table_ddl(name: str, location: str) -> str:
     """``CREATE TABLE IF NOT EXISTS`` for one curated table at ``location``."""
     if name in ("fact_events", "error_events"):
-        cols = _columns(FACT_SCHEMA, ("batch_id",)) + ", `loader` string, `batch_id` bigint, `event_date` date"
-        layout = "PARTITIONED BY (loader, batch_id, event_date)"
+        cols = _columns(FACT_SCHEMA, ("batch_id",)) + ", `event_date` date, `loader` string, `batch_id` bigint"
+        layout = "PARTITIONED BY (event_date, loader, batch_id)"
     elif name == "metric_log":
-        cols = _columns(METRIC_LOG_SCHEMA, ("batch_id",)) + ", `loader` string, `batch_id` bigint, `window_date` date"
-        layout = "PARTITIONED BY (loader, batch_id, window_date)"
+        cols = _columns(METRIC_LOG_SCHEMA, ("batch_id",)) + ", `window_date` date, `loader` string, `batch_id` bigint"
+        layout = "PARTITIONED BY (window_date, loader, batch_id)"
     elif name == "anomaly_insights":
         cols, layout = _columns(INSIGHT_SCHEMA), ""
     else:
@@ -39,8 +39,8 @@ def table_ddl(name: str, location: str) -> str:
 def create_tables(spark: SparkSession, locations: dict[str, str]) -> list[str]:
     """Create the namespaces and the curated tables at the given folders; returns the table names.
 
-    The fact, error and metric tables carry the sinks' ``loader``,
-    ``batch_id`` and UTC date partition columns after the table's own columns.
+    The fact, error and metric tables carry the sinks' partition columns (UTC
+    date, ``loader``, ``batch_id``) after the table's own columns.
     """
     for ns in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")

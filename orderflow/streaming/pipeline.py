@@ -23,7 +23,7 @@ from orderflow.operators.quality import enrich_events, invalid_rows, valid_rows
 from orderflow.rules import DEFAULT_RULES, RuleProfile
 from orderflow.schema import FACT_FIELDS, METRIC_LOG_FIELDS
 from orderflow.sources.topic import decode_messages
-from orderflow.streaming.sinks import BatchSink, bind_checkpoint
+from orderflow.streaming.sinks import BatchSink, _fs, bind_checkpoint, write_batch
 
 WATERMARK = "10 minutes"
 TRIGGER = {"processingTime": "15 seconds"}
@@ -158,8 +158,6 @@ class LateDropSink(BatchSink):
         to one value with an aggregate; batches of this run are kept in memory.
         """
         if self._advanced is None:
-            from orderflow.streaming.sinks import _fs
-
             fs, p = _fs(spark, self._state_path())
             base = 0
             if fs.exists(p):
@@ -171,22 +169,11 @@ class LateDropSink(BatchSink):
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch_df = batch_df.persist()
-        try:
-            self._record(spark, batch_df, batch_id)
-        finally:
-            batch_df.unpersist()
-
-    def _record(self, spark: SparkSession, batch_df: DataFrame, batch_id: int) -> None:
         watermark = self._watermark_before(spark, batch_id)
-        timed = batch_df.filter(F.col("event_timestamp").isNotNull())
         window_end_us = (F.unix_micros("event_timestamp") - F.pmod(F.unix_micros("event_timestamp"), F.lit(60_000_000))) + 60_000_000
-        late = timed.filter(window_end_us <= F.lit(watermark))
-        if not late.isEmpty():
-            from orderflow.streaming.sinks import write_batch
-
-            write_batch(late, self.table_path, self.loader, batch_id, self.columns)
-        newest = timed.agg(F.max(F.unix_micros("event_timestamp"))).first()[0]
+        write_batch(batch_df.filter(window_end_us <= F.lit(watermark)), self.table_path, self.loader, batch_id, self.columns)
+        # A second pass over the batch costs less memory than holding it.
+        newest = batch_df.agg(F.max(F.unix_micros("event_timestamp"))).first()[0]
         advanced = max(watermark, int(newest) - self.delay) if newest is not None else watermark
         self._advanced[int(batch_id)] = advanced
         spark.createDataFrame([(int(batch_id), advanced)], "batch_id long, watermark_micros long").write.mode("overwrite").parquet(

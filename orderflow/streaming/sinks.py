@@ -1,12 +1,13 @@
 """Idempotent micro-batch table sinks on plain Parquet folders.
 
-A curated table is a folder partitioned by ``loader`` (which job wrote the
-rows) and ``batch_id``.  Each micro-batch overwrites exactly its own
-``loader=…/batch_id=…`` folder, so a batch that is replayed after a crash
-between the write and the checkpoint commit replaces its earlier output
-instead of duplicating it.  A table is bound to one checkpoint per loader:
-batch ids restart at 0 under a new checkpoint, so writing a table from a
-different checkpoint would overwrite older batches, and is refused.
+A curated table is a folder partitioned by the UTC date of its rows, then by
+``loader`` (which job wrote them) and ``batch_id``.  A micro-batch is written
+in one pass and replaces exactly its own ``…/loader=…/batch_id=…`` folders, so
+a batch that is replayed after a crash between the write and the checkpoint
+commit replaces its earlier output instead of duplicating it.  A table is
+bound to one checkpoint per loader: batch ids restart at 0 under a new
+checkpoint, so writing a table from a different checkpoint would overwrite
+older batches, and is refused.
 """
 
 from __future__ import annotations
@@ -71,11 +72,7 @@ def bind_checkpoint(spark: SparkSession, table_path: str, checkpoint_path: str,
         _write_text(spark, owner, f"{table_q}|{loader}")
 
 
-def batch_folder(table_path: str, loader: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/loader={loader}/batch_id={int(batch_id)}"
-
-
-# The time column whose UTC date partitions each batch folder, per table kind.
+# The time column whose UTC date partitions each table kind.
 DATE_SOURCE = {"event_timestamp": "event_date", "window_start": "window_date"}
 
 
@@ -85,20 +82,33 @@ def utc_date(ts):
 
 
 def write_batch(df: DataFrame, table_path: str, loader: str, batch_id: int, columns: Sequence[str]) -> None:
-    """Overwrite the folder of one (loader, batch) with ``df`` (without the batch id column).
+    """Put the rows of one (loader, batch) in the table, in place of any the same batch left before.
 
-    Inside the batch folder rows are partitioned by the UTC date of their
-    event time (facts, errors) or window start (metrics), so time-bounded
-    reports read only the dates they need.
+    Rows are gathered by the UTC date of their event time (facts, errors) or
+    window start (metrics), so a batch leaves one file per date.  Adaptive
+    execution splits a large date over several tasks and files.  No rows
+    leave no folder.
     """
-    out = df.select(*[c for c in columns if c != "batch_id"])
-    source = next((c for c in DATE_SOURCE if c in out.columns), None)
-    writer = out.withColumn(DATE_SOURCE[source], utc_date(F.col(source))).write.partitionBy(DATE_SOURCE[source]) if source else out.write
-    writer.mode("overwrite").parquet(batch_folder(table_path, loader, batch_id))
+    source = next(c for c in DATE_SOURCE if c in columns)
+    date = DATE_SOURCE[source]
+    placed = df.select(
+        *[c for c in columns if c != "batch_id"],
+        utc_date(F.col(source)).alias(date), F.lit(loader).alias("loader"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
+    )
+    (
+        placed.hint("rebalance", date)
+        .write.partitionBy(date, "loader", "batch_id")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(table_path)
+    )
 
 
 class BatchSink:
-    """``foreachBatch`` writer: skips empty batches, stamps the batch id, fixes the column order."""
+    """``foreachBatch`` writer: writes each batch once, stamps the batch id, fixes the column order.
+
+    ``after_write`` gets the fact or error rows as they were written, if there were any.
+    """
 
     def __init__(
         self,
@@ -113,34 +123,39 @@ class BatchSink:
         self.after_write = after_write
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        # Held for the call, so the emptiness check and the write share one
-        # evaluation (for the metrics query, one pass of the state update).
-        batch_df = batch_df.persist()
-        try:
-            if batch_df.isEmpty():
-                return
-            write_batch(batch_df, self.table_path, self.loader, batch_id, self.columns)
-            if self.after_write is not None:
-                self.after_write(batch_df, batch_id)
-        finally:
-            batch_df.unpersist()
+        write_batch(batch_df, self.table_path, self.loader, batch_id, self.columns)
+        if self.after_write is not None:
+            written = read_fact_batch(batch_df.sparkSession, self.table_path, self.loader, batch_id)
+            if written is not None:
+                self.after_write(written, batch_id)
+
+
+def _read(spark: SparkSession, table_path: str, folders: str, schema: T.StructType, date_column: str) -> DataFrame:
+    placed = [T.StructField(date_column, T.DateType()), T.StructField("loader", T.StringType()), T.StructField("batch_id", T.LongType())]
+    full = T.StructType([f for f in schema.fields if f.name != "batch_id"] + placed)
+    return spark.read.schema(full).option("basePath", table_path).parquet(folders)
 
 
 def read_batched_table(spark: SparkSession, path: str, schema: T.StructType, date_column: str, with_date: bool = False) -> DataFrame:
-    """Read a loader/batch/date partitioned table with an explicit schema (so ``batch_id`` is bigint).
+    """Read a date/loader/batch partitioned table with an explicit schema (so ``batch_id`` is bigint).
 
     ``with_date`` keeps the date partition column, so filters on it prune
     folders.  A table no batch has been written to yet reads as empty.
     """
-    full = T.StructType(
-        [f for f in schema.fields if f.name != "batch_id"]
-        + [T.StructField("loader", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField(date_column, T.DateType())]
-    )
-    names = schema.fieldNames() + ([date_column] if with_date else [])
     fs, p = _fs(spark, path)
-    if not fs.exists(p) or not [s for s in fs.listStatus(p) if s.getPath().getName().startswith("loader=")]:
-        return spark.createDataFrame([], T.StructType([f for f in full.fields if f.name in names])).select(*names)
-    return spark.read.schema(full).option("basePath", path).parquet(path).select(*names)
+    if not fs.exists(p) or not [s for s in fs.listStatus(p) if s.getPath().getName().startswith(f"{date_column}=")]:
+        empty = T.StructType(schema.fields + ([T.StructField(date_column, T.DateType())] if with_date else []))
+        return spark.createDataFrame([], empty)
+    return _read(spark, path, path, schema, date_column).select(*schema.fieldNames(), *([date_column] if with_date else []))
+
+
+def read_fact_batch(spark: SparkSession, path: str, loader: str, batch_id: int) -> DataFrame | None:
+    """The rows that one batch left in a fact or error table, None if it had none; other batches' folders aren't listed."""
+    folders = f"{path.rstrip('/')}/event_date=*/loader={loader}/batch_id={int(batch_id)}"
+    fs, p = _fs(spark, folders)
+    if not fs.globStatus(p):
+        return None
+    return _read(spark, path, folders, FACT_SCHEMA, "event_date").select(*FACT_SCHEMA.fieldNames())
 
 
 def read_fact_table(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
@@ -151,16 +166,17 @@ def read_metric_log(spark: SparkSession, path: str, with_date: bool = False) ->
     return read_batched_table(spark, path, METRIC_LOG_SCHEMA, "window_date", with_date)
 
 
-def next_batch_id(spark: SparkSession, path: str, loader: str) -> int:
-    """One more than the highest batch id ``loader`` has written to the table (0 if none)."""
-    fs, p = _fs(spark, f"{path.rstrip('/')}/loader={loader}")
-    if not fs.exists(p):
-        return 0
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p) if s.getPath().getName().startswith("batch_id=")]
-    return max(ids) + 1 if ids else 0
+def compact_table(table: DataFrame, target: str, date_column: str) -> None:
+    """Write a table, read ``with_date``, to the new folder ``target`` with few files per date.
+
+    Many small micro-batches leave many small files.  The copy keeps every
+    row and its batch id, and is partitioned by date alone.  The source
+    stays as it is: its streams go on writing there.
+    """
+    table.hint("rebalance", date_column).write.partitionBy(date_column).parquet(target)
 
 
 __all__ = [
-    "BatchSink", "batch_folder", "bind_checkpoint", "next_batch_id", "read_batched_table",
+    "BatchSink", "bind_checkpoint", "compact_table", "read_batched_table", "read_fact_batch",
     "read_fact_table", "read_metric_log", "utc_date", "write_batch",
 ]

@@ -11,7 +11,7 @@ from orderflow.operators.metrics import latest_metrics
 from orderflow.schema import EVENT_FIELDS, FACT_FIELDS, MESSAGE_SCHEMA
 from orderflow.sources.topic import read_record_files_stream
 from orderflow.streaming.pipeline import BACKLOG_TRIGGER, StreamTables, await_all, start_sales_stream
-from orderflow.streaming.sinks import read_fact_table, read_metric_log
+from orderflow.streaming.sinks import compact_table, read_fact_table, read_metric_log, write_batch
 
 # Made-up event times, one landed file per micro-batch, all valid and in one group.
 BATCHES = [["12:00:10"], ["12:00:40"], ["12:30:00"], ["12:30:10"], ["12:00:50", "12:19:30", "12:20:05"]]
@@ -124,6 +124,27 @@ def test_stream_leaves_the_batch_metrics(spark):
     assert facts.select("batch_id").distinct().count() == 1
 
 
+def test_a_batch_leaves_one_file_per_date(spark, scratch):
+    from conftest import data_dir
+    from orderflow.plans import jobs
+
+    t = jobs.run_stream_over(spark, jobs.table_path(data_dir("sf0.001"), "order_messages"), "files")
+    files = lambda df: [r[0] for r in df.select("_metadata.file_path").distinct().collect()]
+    facts = read_fact_table(spark, t.facts, with_date=True)
+    dates = facts.select("event_date").distinct().count()
+    stored = spark.read.parquet(t.facts)
+    assert len(files(stored)) == dates > 1
+    # Two further copies of the same rows, as later batches would leave them.
+    for k in (1, 2):
+        write_batch(facts, t.facts, "sales_stream", k, FACT_FIELDS)
+    assert len(files(spark.read.parquet(t.facts))) == 3 * dates
+    whole = read_fact_table(spark, t.facts, with_date=True)
+    compact_table(whole, f"{scratch}/compact", "event_date")
+    compacted = spark.read.parquet(f"{scratch}/compact")
+    assert len(files(compacted)) == dates
+    assert sorted(compacted.groupBy("batch_id").count().collect()) == sorted(whole.groupBy("batch_id").count().collect())
+
+
 def test_trailing_hour_reads_prune_date_folders(spark):
     from conftest import data_dir
     from orderflow.operators import marts
