@@ -50,23 +50,21 @@ def batch_explainer(fn: BatchFn) -> Explainer:
 
 
 def _template_rows(batch: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
-    explanations, actions = [], []
-    for row in batch.itertuples(index=False):
-        reason = row.anomaly_reason if isinstance(row.anomaly_reason, str) and row.anomaly_reason else UNKNOWN_REASON
-        quantity = "None" if pd.isna(row.quantity) else str(int(row.quantity))
-        amount = "None" if row.amount_is_null else repr(float(row.order_amount))
-        parts = [
-            row.order_id if isinstance(row.order_id, str) else "None",
-            reason,
-            row.sales_channel if isinstance(row.sales_channel, str) else "None",
-            row.category if isinstance(row.category, str) else "None",
-            quantity,
-            amount,
-            row.risk_level,
-        ]
-        explanations.append(EXPLANATION_TEMPLATE % tuple(parts))
-        actions.append(ACTIONS.get(row.risk_level, ACTIONS["LOW"]))
-    return pd.Series(explanations), pd.Series(actions)
+    text = lambda name: batch[name].astype(object).where(batch[name].notna(), "None")
+    values = [
+        text("order_id"),
+        batch["anomaly_reason"].astype(object).where(batch["anomaly_reason"].notna() & (batch["anomaly_reason"] != ""), UNKNOWN_REASON),
+        text("sales_channel"),
+        text("category"),
+        batch["quantity"].astype("Int64").astype(object).map(str).where(batch["quantity"].notna(), "None"),
+        batch["order_amount"].astype(float).map(repr).where(~batch["amount_is_null"], "None"),
+        batch["risk_level"],
+    ]
+    first, *rest = EXPLANATION_TEMPLATE.split("%s")
+    explanations = first
+    for value, words in zip(values, rest, strict=True):
+        explanations = explanations + value + words
+    return explanations, batch["risk_level"].map(ACTIONS)
 
 
 def template_batch_explainer() -> Explainer:

@@ -26,10 +26,10 @@ from orderflow.operators.insights import (
     build_insights,
     first_per_insight,
     insight_id,
-    new_insights,
     newest,
     template_explainer,
     unexplained_anomalies,
+    without_insight,
 )
 from orderflow.schema import FEED_FIELDS, INSIGHT_FIELDS, INSIGHT_SCHEMA
 from orderflow.storage import cut_lineage, work_dir
@@ -60,17 +60,23 @@ def append_insights(rows: DataFrame, path: str) -> int:
     return n
 
 
-def insert_new_insights(candidates: DataFrame, table_path: str) -> RunReport:
-    """Append the candidates whose insight id is not stored yet, one per id.
+def insert_new_insights(
+    feed: DataFrame,
+    table_path: str,
+    generated_at: dt.datetime | str | None = None,
+    explainer: Explainer = template_explainer,
+    model_provider: str = MODEL_PROVIDER,
+) -> DataFrame:
+    """Append an insight for each feed row whose insight id is not stored yet, one per id; returns them.
 
-    Among candidates sharing an id the first in feed order wins.  Stored rows
-    are never changed.  Rerunning with the same candidates appends nothing.
+    Among rows sharing an id the first in feed order wins.  Stored rows are
+    never changed.  Rerunning with the same rows appends nothing.  Text is
+    built only for the rows that get stored.
     """
-    spark = candidates.sparkSession
-    stored = read_insights(spark, table_path)
-    staged = cut_lineage(new_insights(candidates, stored))
-    written = append_insights(staged, table_path)
-    return RunReport(fetched=written, written=written, rows=staged)
+    fresh = without_insight(feed, read_insights(feed.sparkSession, table_path))
+    staged = cut_lineage(build_insights(fresh, generated_at, explainer, model_provider))
+    append_insights(staged, table_path)
+    return staged
 
 
 def run_insight_job(
@@ -91,9 +97,8 @@ def run_insight_job(
     stored = read_insights(spark, table_path)
     fetched_rows = cut_lineage(newest(unexplained_anomalies(feed, stored), limit))
     fetched = fetched_rows.count()
-    candidates = build_insights(fetched_rows, generated_at, explainer, model_provider)
-    staged = cut_lineage(new_insights(candidates, stored))
-    written = append_insights(staged, table_path)
+    staged = insert_new_insights(fetched_rows, table_path, generated_at, explainer, model_provider)
+    written = staged.count()
     log.info("insight run: fetched %d anomaly rows, stored %d new insights", fetched, written)
     return RunReport(fetched=fetched, written=written, rows=staged)
 
@@ -145,7 +150,7 @@ def drain_backlog(
         fetched = newest(remaining, limit)
         fresh = fetched.filter(~F.col("_stored")).select(*FEED_FIELDS)
         generated_at = base + dt.timedelta(seconds=k - 1)
-        staged = cut_lineage(first_per_insight(build_insights(fresh, generated_at, explainer)))
+        staged = cut_lineage(build_insights(first_per_insight(fresh), generated_at, explainer))
         written = append_insights(staged, table_path)
         if written == 0:
             break

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from orderflow.operators.insights import build_insights, feed_order
+from orderflow.operators.insights import build_insights, feed_order, without_insight
 from orderflow.plans import jobs
 from orderflow.plans.insight_job import drain_backlog, insert_new_insights, read_insights, run_insight_job
 
@@ -40,15 +40,13 @@ def _stored():
 def test_insert_new_insights_once_per_id(spark, scratch):
     table = _copy(spark, scratch)
     before = read_insights(spark, table).count()
-    report = insert_new_insights(build_insights(jobs.feed(spark, data_dir(FOLDER)), GENERATED_AT), table)
+    got = insert_new_insights(jobs.feed(spark, data_dir(FOLDER)), table, GENERATED_AT).collect()
     stored_ids = {r["insight_id"] for r in _stored()}
     want_ids = {_iid(r["order_id"], r["anomaly_reason"]) for r in _feed_rows()} - stored_ids
-    got = report.rows.collect()
-    assert report.written == len(got) == len(want_ids)
+    assert len(got) == len(want_ids)
     assert {r["insight_id"] for r in got} == want_ids
-    assert read_insights(spark, table).count() == before + report.written
-    again = insert_new_insights(build_insights(jobs.feed(spark, data_dir(FOLDER)), GENERATED_AT), table)
-    assert again.written == 0
+    assert read_insights(spark, table).count() == before + len(got)
+    assert insert_new_insights(jobs.feed(spark, data_dir(FOLDER)), table, GENERATED_AT).count() == 0
 
 
 def test_first_candidate_per_id_wins(spark, scratch):
@@ -58,7 +56,7 @@ def test_first_candidate_per_id_wins(spark, scratch):
     base = feed.filter(F.col("order_id").isNotNull() & F.col("event_timestamp").isNotNull()).limit(1)
     older = base.withColumn("event_timestamp", F.col("event_timestamp") - F.expr("INTERVAL 1 DAY")).withColumn("order_id", F.lit("ORD-TWICE"))
     newer = base.withColumn("order_id", F.lit("ORD-TWICE"))
-    got = insert_new_insights(build_insights(older.unionByName(newer), GENERATED_AT), table).rows.collect()
+    got = insert_new_insights(older.unionByName(newer), table, GENERATED_AT).collect()
     assert len(got) == 1
     assert got[0]["event_timestamp"] == newer.first()["event_timestamp"]
 
@@ -151,3 +149,10 @@ def test_refresher_explains_each_batch_once(spark, scratch):
     assert reports[0].written > 0 and reports[1].written == 0
     stored = read_insights(spark, table)
     assert stored.count() == len(_stored()) + reports[0].written
+
+
+def test_text_is_built_after_stored_ids_are_dropped(spark):
+    d = data_dir(FOLDER)
+    built = build_insights(without_insight(jobs.feed(spark, d), read_insights(spark, f"{d}/anomaly_insights.parquet")), GENERATED_AT)
+    plan = built._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("was flagged for") < plan.index("LeftAnti")
