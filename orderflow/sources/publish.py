@@ -41,7 +41,11 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 
 def publish_events(events: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write events to the topic, each acknowledged by all in-sync replicas, without duplicates."""
+    """Write events to the topic at least once, each acknowledged by all in-sync replicas.
+
+    A Spark task that is retried sends its messages again; readers can drop
+    the copies by event id.
+    """
     (
         encode_events(events)
         .write.format("kafka")
