@@ -25,8 +25,8 @@ from orderflow.functions.memo import per_context
 from orderflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-# Wrapped text and the member that follows it, which is read only if the text is one whole value.
-_WRAPPED = T.StructType([T.StructField("_text", EVENT_SCHEMA), T.StructField("_after", T.IntegerType())])
+#: The number fields as text, to read those that were sent in the wrong type.
+NUMBER_TEXTS = T.StructType([T.StructField(n, T.StringType()) for n in ("quantity", "unit_price", "order_amount")])
 _NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
@@ -53,15 +53,17 @@ def _number_of(name: str) -> str:
     return rf'"{name}"\s*:\s*({_NUMBER})\s*[,}}]'
 
 
-def event_struct(text: Column) -> Column:
-    """Parse JSON text into a struct of the 17 event fields (see module doc).
+def event_struct(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """Parse JSON text into a struct, by default of the 17 event fields (see module doc).
 
     Spark's parser stops at the end of the first object and ignores what
     follows.  The text is therefore parsed as a member of a larger object:
     if more than one value is there, the parser fails or never reaches the
     member behind it.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"_text":'), text, F.lit(',"_after":1}')), _WRAPPED, _JSON_OPTIONS)
+    # The member after the text is read only if the text is one whole value.
+    both = T.StructType([T.StructField("_text", schema), T.StructField("_after", T.IntegerType())])
+    wrapped = F.from_json(F.concat(F.lit('{"_text":'), text, F.lit(',"_after":1}')), both, _JSON_OPTIONS)
     return F.transform(F.array(wrapped), lambda w: F.when(w["_after"] == 1, w["_text"]))[0]
 
 
@@ -98,7 +100,27 @@ def _guarded_fields(parsed: Column, raw: Column) -> list[Column]:
     return cols
 
 
-def with_parsed_event(df, raw_col: str = "_raw", name: str = "_event"):
+def mistyped_numbers(texts: str, raw: str) -> dict[str, Column]:
+    """The number fields, read from text too, and the quantity from any whole number.
+
+    ``texts`` names a struct of the fields parsed as text (:data:`NUMBER_TEXTS`).
+    Text must be a plain decimal number: no spaces, exponent or grouping.
+    """
+    found = {}
+    for field in NUMBER_TEXTS.fieldNames():
+        text = F.col(f"{texts}.{field}")
+        if field == "quantity":
+            # A whole number with an exponent counts only if it was sent as a number.
+            number = text.try_cast("double")
+            whole = F.when(number == number.try_cast("int"), number.try_cast("int"))
+            found[field] = (F.when(text.rlike(r"^-?\d+(\.0+)?\z"), F.regexp_extract(text, r"^-?\d+", 0).try_cast("int"))
+                            .when(text.rlike(r"[eE]") & ~_member_is_quoted(F.col(raw), field), whole))
+        else:
+            found[field] = F.when(text.rlike(r"^-?\d+(\.\d+)?\z"), text.try_cast("double"))
+    return found
+
+
+def with_parsed_event(df, raw_col: str = "_raw", name: str = "_event", schema: T.StructType = EVENT_SCHEMA):
     """Add the parsed event struct as column ``name``, parsing each row once.
 
     The struct is produced by a one-element ``inline`` generator.  Catalyst
@@ -106,8 +128,8 @@ def with_parsed_event(df, raw_col: str = "_raw", name: str = "_event"):
     (``quality_status = 'valid'``) read the already-parsed struct instead of
     inlining one ``from_json`` call per field reference into the filter.
     """
-    parsed = F.struct(event_struct(F.col(raw_col)).alias(name))
+    parsed = F.struct(event_struct(F.col(raw_col), schema).alias(name))
     return df.select("*", F.inline(F.array(parsed)))
 
 
-__all__ = ["EVENT_FIELDS", "bytes_to_text", "event_columns", "event_struct", "with_parsed_event"]
+__all__ = ["EVENT_FIELDS", "NUMBER_TEXTS", "bytes_to_text", "event_columns", "event_struct", "mistyped_numbers", "with_parsed_event"]

@@ -16,7 +16,7 @@ from orderflow.functions.memo import per_context
 from orderflow.functions.money import round2
 from orderflow.functions.timeparse import instant_or_now, parse_event_time
 from orderflow.rules import DEFAULT_RULES, RuleProfile
-from orderflow.schema import CLEAN_FIELDS, ENRICHED_FIELDS, LINEAGE_SCHEMA
+from orderflow.schema import CLEAN_FIELDS, ENRICHED_FIELDS, FACT_FIELDS, LINEAGE_SCHEMA
 
 VALID = "valid"
 INVALID = "invalid"
@@ -123,6 +123,14 @@ def enrich_events(
     return out.select(*ENRICHED_FIELDS)
 
 
+def re_evaluate(stored: DataFrame, rules: RuleProfile = DEFAULT_RULES) -> DataFrame:
+    """Stored fact or error rows with every derived column computed afresh; ingestion time, lineage and batch stay."""
+    derived, flags, status = _clean_columns(rules, None)
+    derived = {name: column for name, column in derived.items() if name != "ingestion_timestamp"}
+    cleaned = stored.withColumns(derived).withColumns(flags).withColumn("quality_status", status)
+    return add_anomaly_flags(cleaned, rules).select(*FACT_FIELDS)
+
+
 def valid_rows(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("quality_status") == VALID)
 

@@ -9,7 +9,10 @@ them), so SQL clients can query them by name; ``register_mart_views`` in
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schema import FACT_SCHEMA, INSIGHT_SCHEMA, METRIC_LOG_SCHEMA
@@ -52,6 +55,53 @@ def create_tables(spark: SparkSession, locations: dict[str, str]) -> list[str]:
     return created
 
 
+def _write_new(rows: DataFrame, table: str) -> str:
+    """Write rows into a new folder in the storage of the table's database; returns the folder."""
+    database, name = table.split(".")
+    home = rows.sparkSession.catalog.getDatabase(database).locationUri
+    folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    return folder
+
+
+def create_filled_tables(spark: SparkSession, rows: dict[str, DataFrame]) -> DataFrame:
+    """Create the namespaces and, in ``curated``, each absent table with the given rows; describes all columns.
+
+    A table that exists keeps its definition and rows.  A table appears in the
+    catalog only after all its rows are written.  With a catalog that outlives the
+    session, later sessions read the tables by name.
+    Returns ``table_name, ordinal, column_name, data_type, row_count``.
+    """
+    for namespace in NAMESPACES:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    described = []
+    for name, given in rows.items():
+        table = f"curated.{name}"
+        if not spark.catalog.tableExists(table):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_columns(given.schema)}) USING parquet LOCATION '{_write_new(given, table)}'")
+        stored = spark.table(table)
+        columns = F.array(*[F.struct(F.lit(k).alias("ordinal"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+                            for k, f in enumerate(stored.schema.fields, 1)])
+        described.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.inline(columns), "row_count"))
+    out = described[0]
+    for more in described[1:]:
+        out = out.unionByName(more)
+    return out.select("table_name", "ordinal", "column_name", "data_type", "row_count")
+
+
+def replace_rows(spark: SparkSession, rows: dict[str, DataFrame]) -> None:
+    """Give catalog tables new rows, which may be computed from the old ones.
+
+    All rows are written to new folders first; only then do the tables point
+    to them.  If the job fails before that, every table is as it was.  The old
+    folders stay.  For tables without partitions.
+    """
+    folders = {table: _write_new(new, table) for table, new in rows.items()}
+    for table, folder in folders.items():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+
+
 def refresh_partitions(spark: SparkSession, tables: list[str]) -> None:
     """Register micro-batch folders written since the last refresh."""
     for table in tables:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import insights as ins
 from orderflow.operators import marts, reports
+from orderflow.operators.case_review import case_review
 from orderflow.operators.metrics import latest_metrics, minute_metrics
 from orderflow.operators.quality import (
     add_anomaly_flags,
@@ -28,7 +29,9 @@ from orderflow.operators.quality import (
     late_event_flag,
     valid_rows,
 )
+from orderflow.operators.repair import metric_differences, rebuild_events
 from orderflow.plans.backfill import load_backfill
+from orderflow.plans.catalog import create_filled_tables
 from orderflow.plans.views import register_mart_views
 from orderflow.rules import DEFAULT_RULES, NOTEBOOK_RULES
 from orderflow.schema import FACT_FIELDS, METRIC_FIELDS
@@ -347,6 +350,22 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_counts({n: _t(spark, data_dir, n) for n in ("fact_events", "error_events", "metric_log", "anomaly_insights")})
 
 
+def anomaly_case_review(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+    """Each insight beside its customer's, its category's and similar anomalies' recent events."""
+    return case_review(_t(spark, data_dir, "anomaly_insights"), _t(spark, data_dir, "fact_events"), _t(spark, data_dir, "error_events"), days)
+
+
+def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute groups whose logged orders or sales disagree with the repaired facts."""
+    events = rebuild_events(_t(spark, data_dir, "fact_events"), _t(spark, data_dir, "error_events"))
+    return metric_differences(valid_rows(events), _t(spark, data_dir, "metric_log"))
+
+
+def create_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the curated tables that are absent from the catalog, filled from the data folder; describes all four."""
+    return create_filled_tables(spark, {n: _t(spark, data_dir, n) for n in ("fact_events", "error_events", "metric_log", "anomaly_insights")})
+
+
 def mart_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five report views over the tables and describe their columns."""
     return register_mart_views(

@@ -12,17 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.decode import bytes_to_text, named_event_columns, with_parsed_event
-from orderflow.schema import MESSAGE_SCHEMA
+from orderflow.functions.decode import NUMBER_TEXTS, bytes_to_text, mistyped_numbers, named_event_columns, with_parsed_event
+from orderflow.schema import DECODED_FIELDS, LINEAGE_FIELDS, MESSAGE_SCHEMA
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Topic records -> 17 typed event fields + ``topic, kafka_partition, kafka_offset, kafka_timestamp``.
-
-    The key is dropped.  An undecodable value gives a row whose event fields
-    are all NULL; the row is kept so it can reach the error table.
-    """
-    staged = with_parsed_event(
+def _parsed(records: DataFrame) -> DataFrame:
+    """Lineage columns, the value's text ``_raw`` and its parsed ``_event``."""
+    return with_parsed_event(
         records.select(
             bytes_to_text(F.col("value")).alias("_raw"),
             F.col("topic"),
@@ -31,10 +27,29 @@ def decode_messages(records: DataFrame) -> DataFrame:
             F.col("timestamp").alias("kafka_timestamp"),
         )
     )
-    return staged.select(
-        *named_event_columns(),
-        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
-    )
+
+
+def decode_messages(records: DataFrame) -> DataFrame:
+    """Topic records -> 17 typed event fields + ``topic, kafka_partition, kafka_offset, kafka_timestamp``.
+
+    The key is dropped.  An undecodable value gives a row whose event fields
+    are all NULL; the row is kept so it can reach the error table.
+    """
+    return _parsed(records).select(*named_event_columns(), *LINEAGE_FIELDS)
+
+
+def decode_mistyped_numbers(records: DataFrame) -> DataFrame:
+    """The records that lack a number, decoded with numbers of the wrong JSON type read as well.
+
+    ``"3"``, ``3.0`` and ``"3.0"`` all give quantity 3, and ``"12.50"`` a price
+    of 12.5.  Columns are those of :func:`decode_messages`.  Only records with
+    a missing number are parsed a second time.
+    """
+    numbers = NUMBER_TEXTS.fieldNames()
+    lacking = _parsed(records).select("_raw", *named_event_columns(), *LINEAGE_FIELDS).filter(" or ".join(f"{n} is null" for n in numbers))
+    read = mistyped_numbers("_numbers", "_raw")
+    return (with_parsed_event(lacking, "_raw", "_numbers", NUMBER_TEXTS)
+            .withColumns({n: F.coalesce(F.col(n), read[n]) for n in numbers}).select(*DECODED_FIELDS))
 
 
 def read_kafka_stream(
