@@ -2,7 +2,7 @@
 
 ``create_tables`` declares the three namespaces and the four curated tables
 over their storage folders (Parquet, partitioned the way the sinks write
-them), so SQL clients can query them by name; ``register_mart_views`` in
+them), so SQL clients can query them by name; ``store_mart_views`` in
 :mod:`orderflow.plans.views` adds the report views on top.  Statements are
 ``IF NOT EXISTS``: running it again changes nothing.
 """

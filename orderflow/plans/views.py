@@ -1,11 +1,14 @@
-"""The five report views, registered for SQL clients."""
+"""The five report views for SQL clients: temporary ones over any DataFrames, or stored ones over catalog tables."""
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import marts
+from orderflow.schema import FEED_FIELDS, INSIGHT_FIELDS, METRIC_FIELDS
 
 VIEW_NAMES = ["vw_realtime_kpis", "vw_sales_trends", "vw_anomaly_events", "vw_ai_anomaly_insights", "vw_ai_business_summary"]
 
@@ -42,3 +45,25 @@ def register_mart_views(
     return spark.createDataFrame(described, "view_name string, ordinal int, column_name string, data_type string").orderBy(
         F.array_position(F.array(*[F.lit(v) for v in VIEW_NAMES]), F.col("view_name")), "ordinal"
     )
+
+
+def store_mart_views(
+    spark: SparkSession,
+    facts: str = "curated.fact_events",
+    errors: str = "curated.error_events",
+    metric_log: str = "curated.metric_log",
+    insights: str = "curated.anomaly_insights",
+    namespace: str = "marts",
+) -> None:
+    """Store the five views in the catalog, over catalog tables, for other sessions to query.
+
+    Their trailing hour ends when they are queried.  Views of the same names are replaced.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    text = resources.files("orderflow.plans").joinpath("stored_views.sql").read_text().format(
+        names="names in braces", marts=namespace, facts=facts, errors=errors, metric_log=metric_log, insights=insights,
+        trend_columns=", ".join(c for c in METRIC_FIELDS if c != "window_end"),
+        feed_columns=", ".join(FEED_FIELDS), insight_columns=", ".join(c for c in INSIGHT_FIELDS if c != "insight_id"),
+    )
+    for statement in text.split(";"):
+        spark.sql(statement)
