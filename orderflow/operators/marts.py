@@ -151,12 +151,6 @@ def top_channel(metric_log: DataFrame, as_of=None) -> DataFrame:
     return leader(channel_sales_last_hour(metric_log, as_of), "sales_channel", "channel_sales")
 
 
-SUMMARY_FIELDS = [
-    "generated_at", "business_summary", "total_orders", "total_sales", "avg_order_value",
-    "anomaly_count", "top_category", "top_channel",
-]
-
-
 def summary_sentence(orders: Column, sales: Column, average: Column, category: Column, channel: Column, anomalies: Column) -> Column:
     return F.concat(
         F.lit("In the last hour, the platform processed "),

@@ -139,11 +139,6 @@ def invalid_rows(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("quality_status") == INVALID)
 
 
-def route_by_quality(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split into (valid, invalid): disjoint, and together every input row once."""
-    return valid_rows(enriched), invalid_rows(enriched)
-
-
 def currency_flag(events: DataFrame, accepted: tuple[str, ...] = DEFAULT_RULES.accepted_currencies) -> DataFrame:
     """Add ``currency_accepted``: exact match against the accepted codes, NULL for a NULL currency."""
     return events.withColumn("currency_accepted", F.col("currency").isin(list(accepted)))

@@ -27,7 +27,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
-TEXT_FIELDS = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 # A topic record as a Kafka source (or a dump of the topic) delivers it.
 MESSAGE_SCHEMA = T.StructType(
