@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -156,6 +157,29 @@ def test_licences_are_inherited(spark):
                    "z/x.py": (None, "none"), "z/COPYING": (None, "none"), "a/w.py": ("MIT", "inherited")}
 
 
+@pytest.mark.parametrize("width", [40, 60, 76])
+def test_wrapped_headers_are_named(spark, width):
+    gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} General Public License as published by the "
+           "Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope "
+           "that it will be useful, but WITHOUT ANY WARRANTY.")
+    headers = {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+                   "this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "GPL-2.0": gnu.format("program", "", "2"), "GPL-3.0": gnu.format("program", "", "3").replace("software;", "software:"),
+        "LGPL-2.1": gnu.format("library", "Lesser", "2.1"), "LGPL-3.0": gnu.format("library", "Lesser", "3"),
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+                        "conditions are met: 1. Redistributions of source code must retain the above copyright notice.",
+    }
+    rows = []
+    for name, text in headers.items():
+        wrapped = textwrap.wrap(text, width)
+        rows += [(f"{name}/x.c", "/* Copyright (C) 2020 A. Writer\n * " + "\n * ".join(wrapped) + "\n */\nint x;"),
+                 (f"{name}/lib/LICENSE", "\r\n".join(wrapped)), (f"{name}/lib/a/y.c", "int y;")]
+    rows.append(("GPL-2.0/title/COPYING", "      GNU GENERAL PUBLIC LICENSE\n         Version 2, June 1991\n\n Everyone is permitted to copy this license document."))
+    got = license_scan.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.licence for r in got} == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(8)
     points = rng.normal(size=(1500, 24))
