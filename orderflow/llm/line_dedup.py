@@ -1,6 +1,7 @@
 """Remove passages of three or more lines that an earlier document, or an earlier place, already holds.
 
-Every window of three consecutive lines is hashed.  Where a window occurs
+Every window of three consecutive lines is hashed; a text with fewer lines is
+one window, so that copies of short texts go too.  Where a window occurs
 more than once, its first occurrence (smallest key, then first position)
 stays; the lines under all later ones go, overlapping windows merged.
 """
@@ -16,11 +17,15 @@ from orderflow.storage import cut_lineage
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, spans): the line ranges (start, stop) of each document that repeat an earlier passage."""
-    lines = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines")).filter(F.size("lines") >= 3)
+    """(key, spans): the line ranges (start, stop) of each document that repeat an earlier passage.
+
+    A span is three lines long at least, also where the text is shorter.
+    """
+    lines = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines")).filter("lines is not null")
     # The hash of a window whose lines are all blank is null; such windows say nothing.
-    hashed = F.expr("""transform(sequence(0, size(lines) - 3), i ->
-        case when trim(concat(lines[i], lines[i + 1], lines[i + 2])) <> '' then xxhash64(lines[i], lines[i + 1], lines[i + 2]) end)""")
+    hashed = F.expr("""transform(sequence(0, greatest(0, size(lines) - 3)), i ->
+        case when trim(concat_ws('', lines[i], get(lines, i + 1), get(lines, i + 2))) <> ''
+             then xxhash64(lines[i], get(lines, i + 1), get(lines, i + 2)) end)""")
     windows = cut_lineage(lines.select("doc", F.posexplode(hashed).alias("line", "hash")).filter("hash is not null"))
     first = (windows.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1"))
     later = windows.join(first.select("hash", "first"), "hash").filter(F.struct("doc", "line") > F.col("first")).select("doc", "line").distinct()
@@ -34,9 +39,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the repeated lines taken out of the text, and ``n_lines`` and ``n_removed``.
 
-    A document with fewer than three lines stays as it is, as does one with a
-    null key, whose lines aren't compared.  A null text has 0 lines.  If all
-    lines go, the text is empty.  Rows that share a key count as one document,
+    A document with fewer than three lines goes whole if an earlier one has the
+    same text, and else stays as it is.  One with a null key stays too, and its
+    lines aren't compared.  A null text has 0 lines.  If all lines go, the text is empty.  Rows that share a key count as one document,
     so their equal lines don't repeat each other.
     """
     spans = cut_lineage(repeated_spans(docs, key, text).withColumnRenamed(key, "_doc"))
@@ -49,7 +54,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         case when k = 0 then 1 else spans[k - 1].stop + 1 end,
         greatest(0, case when k = size(spans) then size(_lines) else least(spans[k].start, size(_lines)) end
                     - case when k = 0 then 0 else spans[k - 1].stop end)))), '\\n')""")
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    within = lambda line: F.least(line, F.size("_lines"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + within(s["stop"]) - within(s["start"]))
     out = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
 
     def finished(rows: DataFrame, new_text, gone) -> DataFrame:

@@ -35,7 +35,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of three or more lines that stand earlier in the corpus."""
+    """Each document without the passages of three or more lines, or whole shorter texts, that stand earlier in the corpus."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
 

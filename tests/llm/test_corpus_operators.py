@@ -116,6 +116,13 @@ def test_repeated_passages_go(spark):
     assert [(r.n_lines, r.n_removed) for r in got] == [(5, 0), (6, 4), (2, 0), (0, 0), (1, 0), (5, 0), (5, 0), (3, 3), (5, 4)]
 
 
+def test_copies_of_short_texts_go(spark):
+    texts = ["a long line", "a long line", "a\nb", "a\nb", "a", "a\nb\nc", "b", " ", " ", "a\n", "a long line"]
+    got = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["a long line", "", "a\nb", "", "a", "a\nb\nc", "b", " ", " ", "a\n", ""]
+    assert [(r.n_lines, r.n_removed) for r in got] == [(1, 0), (1, 1), (2, 0), (2, 2), (1, 0), (3, 0), (1, 0), (1, 0), (1, 0), (2, 0), (1, 1)]
+
+
 def test_benchmark_items_are_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", 40)
     texts = corpus(6)
