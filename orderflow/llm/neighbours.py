@@ -25,6 +25,8 @@ CURVES, DIMENSIONS, BITS = 8, 6, 10
 #: Share of all rows that a query looks through on each curve.  Vectors without any
 #: structure need this much; clustered ones reach the same recall with far less.
 WINDOW = 0.22
+#: A window has this many rows for each neighbour asked for at least, so a small table is searched whole.
+ROWS_PER_NEIGHBOUR = 10
 #: Ranges of a curve at least, rows of a range at most, and queries compared at once, about.
 RANGES, RANGE_ROWS, QUERY_ROWS = 50, 100_000, 20_000
 
@@ -102,11 +104,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     if not total or not asked:
         return empty
     ranges = max(RANGES, -(-total // RANGE_ROWS))
-    chunks = max(1, round(asked * window / QUERY_ROWS))
+    share = min(1.0, max(window, ROWS_PER_NEIGHBOUR * k / total))
+    chunks = max(1, round(asked * share / QUERY_ROWS))
     ends = [i / ranges for i in range(1, ranges)]
     cuts = placed.filter("not asks").groupBy("curve").agg(F.percentile_approx("place", ends, 20 * ranges).alias("cuts")).collect()
     cuts = {r.curve: np.array(r.cuts) for r in cuts}
-    side = max(1, round(ranges * window / 2))
+    side = max(1, round(ranges * share / 2))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -205,6 +205,15 @@ def test_neighbours_reach_the_recall(spark):
     assert len(hits) == 16 and np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("n", [2, 5, 11, 40])
+def test_few_vectors_are_all_compared(spark, n):
+    points = np.random.default_rng(n).normal(size=(n, 24))
+    rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): r.vec_id for r in neighbours.nearest(rows, F.lit(True)).collect()}
+    near = {q: sorted((float(np.linalg.norm(points[q] - points[k])), k) for k in range(n) if k != q)[:10] for q in range(n)}
+    assert got == {(q, rank): k for q in near for rank, (_, k) in enumerate(near[q], 1)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public vocabulary files")
 def test_vocabulary_has_pieces_of_letters_only():
     pieces = language_id.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
