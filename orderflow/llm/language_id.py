@@ -165,7 +165,7 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, vocabulary: str | None = None, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Learn from the rows with a language: about ``sample_texts`` of each, chosen by a hash of the text.
+    """Learn from the rows with a language: about ``sample_texts`` distinct texts of each, chosen by a hash of the text.
 
     ``vocabulary`` is a SentencePiece model file, by default the 32k one in
     the folder that TOKENIZER_DIR names.  Without labelled rows the model
@@ -173,9 +173,10 @@ def fit(docs: DataFrame, vocabulary: str | None = None, text: str = "text", lang
     """
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("words"))
-    sizes = labelled.groupBy("lang").count()
+    # Copies count once, or a language of few texts with many copies could be left out.
+    sizes = labelled.select("lang", F.xxhash64("words").alias("hash")).distinct().groupBy("lang").count()
     share = F.lit(float(sample_texts)) / F.col("count")
-    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("words"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", "words")
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("words"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", "words").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -75,6 +75,13 @@ def test_language_id_learns_and_rejects(spark):
     assert {r.lang_pred for r in language_id.identify(table(spark, asked), untaught).collect()} == {"und"}
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    texts = [("the house", "aa"), ("this water", "aa"), ("and the water", "aa"), ("das haus", "bb"), ("nicht wasser", "bb"), ("und das wasser", "bb")]
+    model = language_id.fit(spark.createDataFrame(texts * 200, "text string, lang string"), sample_texts=3)
+    once = language_id.fit(spark.createDataFrame(texts, "text string, lang string"), sample_texts=3)
+    assert model.languages == ["aa", "bb"] and np.allclose(model.chances, once.chances)
+
+
 def test_forward_sums_all_segmentations():
     pieces = language_id.Pieces(["▁", "▁a", "a", "b", "ab", "▁ab", "ba"])
     chances = np.append(np.arange(1, 8) / 28, [language_id.UNKNOWN, 0])[:, None]
