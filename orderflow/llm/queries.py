@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontamination, language_id, line_dedup, neighbours, ngram_join, secret_scan, sharding, source_mix
+from orderflow.llm import (decontamination, impact_search, language_id, lexical_search, line_dedup, neighbours, ngram_join, secret_scan, sharding,
+                           source_mix, whitening)
 from orderflow.sources.tables import table_path
 
 
@@ -62,3 +63,18 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector, exactly."""
+    return impact_search.largest_products(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty highest-ranked documents for each benchmark item."""
+    return lexical_search.best_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates along the 16 strongest components, in units of their deviation."""
+    return whitening.whiten(_read(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -45,12 +45,15 @@ def _power(n: int, inverse: bool) -> np.ndarray:
     return _powers[key]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts ``data[offsets[i]:offsets[i + 1]]``, and each text's first word index."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts ``data[offsets[i]:offsets[i + 1]]``, and each text's first word index.
+
+    ``space`` tells for each byte value whether it lies between words.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~space[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     first, last = inside.copy(), inside.copy()
@@ -78,6 +81,13 @@ def _slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = to
 
 
+def words_of(column: pa.Array, space: np.ndarray = _SPACE) -> Iterator[np.ndarray]:
+    """Each text's words as hashes, in order; a null text has none."""
+    for data, offsets in _slices(column):
+        words, bounds = word_hashes(data, offsets, space)
+        yield from np.split(words, bounds[1:-1])
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct ``width``-word shingles as ascending hashes.
 
