@@ -3,29 +3,26 @@
 Items are partitioned by size.  An item's sketch holds its smallest shingle
 hashes, so many for its size that a document with enough of the item must
 hold at least one of them.  The sketches are looked up in each document's
-whole shingle set, so a long document hides no short item; each item found
-that way is then counted exactly.
+whole shingle set, so a long document hides no short item.  Of documents with
+such a hash, the shingles that any item has are joined with the items and
+counted exactly.
 
-The documents are read once for each block of items, in place, with no
-shuffle.  A block has a bounded number of shingles, which is what is sent
-to the executors; a larger benchmark takes more blocks.
+The documents are read once, however large the benchmark is.  What their
+tasks know of it are two bit tables of fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.id_filter import drop_ids
-from orderflow.llm.shingles import shingle_sets
-
-#: Item shingles sent to the executors at once (8 bytes each).
-BLOCK_SHINGLES = 1_000_000
+from orderflow.llm.id_filter import HashFilter, drop_ids
+from orderflow.llm.shingles import shingle_sets, word_counts
+from orderflow.storage import cut_lineage
 
 
 def sketch_size(n: int, percent: int) -> int:
@@ -39,78 +36,60 @@ def sketch_size(n: int, percent: int) -> int:
     return min(n, largest * (100 - percent) // 100 + 1)
 
 
-class ItemBlock:
-    """Some items' shingles, and the sketches to find them by."""
-
-    def __init__(self, items: list[tuple[int, bytes]], percent: int):
-        self.percent = percent
-        self.ids = [i for i, _ in items]
-        self.sets = [np.frombuffer(s, np.uint64) for _, s in items]
-        sketches = [s[: sketch_size(len(s), percent)] for s in self.sets]
-        flat = np.concatenate(sketches)
-        order = np.argsort(flat, kind="stable")
-        self.hashes = flat[order]
-        self.owners = np.repeat(np.arange(len(items)), [len(s) for s in sketches])[order]
-
-    def found_in(self, own: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, its shingles, those in the ascending set ``own``) of each item with enough of them."""
-        at = np.minimum(np.searchsorted(own, self.hashes), len(own) - 1)
-        for k in np.unique(self.owners[own[at] == self.hashes]).tolist():
-            item = self.sets[k]
-            shared = int((own[np.minimum(np.searchsorted(own, item), len(own) - 1)] == item).sum())
-            if 100 * shared >= self.percent * len(item):
-                yield self.ids[k], len(item), shared
-
+def item_shingles(benchmark: DataFrame, width: int, percent: int, shortest: int, item: str, text: str) -> DataFrame:
+    """(item, version, width, n, hash, sketched): the ``n`` shingles of each text, those of its sketch marked.
 
-def _blocks(benchmark: DataFrame, item: str, text: str, width: int, percent: int) -> Iterator[ItemBlock]:
+    A text with fewer words than ``width`` is one shingle of its own length.
+    ``version`` tells texts that share an item id apart.
+    """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["item", "shingles"])
-
-    long_enough = F.size(F.split(F.trim(F.regexp_replace(text, "[\\x09-\\x0D\\x20]+", " ")), " ")) >= width
-    items = (benchmark.filter(F.col(item).isNotNull() & long_enough).select(F.col(item).cast("long").alias("item"), F.col(text).alias("text"))
-             .mapInArrow(hashed, "item long, shingles binary"))
-    block, held = [], 0
-    for row in items.toLocalIterator():
-        block.append((row.item, bytes(row.shingles)))
-        held += len(row.shingles) // 8
-        if held >= BLOCK_SHINGLES:
-            yield ItemBlock(block, percent)
-            block, held = [], 0
-    if block:
-        yield ItemBlock(block, percent)
-
-
-def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80,
+            words = word_counts(batch.column(2))
+            for own in range(shortest, width + 1):
+                rows = pa.array(np.flatnonzero(words == own if own < width else words >= width))
+                sets = list(shingle_sets(batch.column(2).take(rows), own))
+                if sets:
+                    sizes = np.array([len(s) for s in sets])
+                    sketched = np.concatenate([np.arange(n) < sketch_size(n, percent) for n in sizes.tolist()])
+                    repeated = pa.array(np.repeat(rows.to_numpy(), sizes))
+                    made = [pa.array(np.full(sizes.sum(), own, np.int32)), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64)), pa.array(sketched)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(repeated), batch.column(1).take(repeated), *made], ["item", "version", "width", "n", "hash", "sketched"])
+
+    named = benchmark.filter(F.col(item).isNotNull()).select(F.col(item).cast("long").alias("item"), F.xxhash64(text).alias("version"), F.col(text).alias("words")).distinct()
+    return named.mapInArrow(hashed, "item long, version long, width int, n long, hash long, sketched boolean")
+
+
+def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80, shortest: int = 1,
                     key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(key, item, n_shingles, n_shared, containment) for each item of which a document holds ``percent`` hundredths or more.
 
-    Words are compared with A-Z in lower case.  Items with fewer than
-    ``width`` words are too common to mean anything and match nothing, as do
-    null or empty texts.  Rows without a key or item id are left out; repeated
-    rows give repeated results.
+    Words are compared with A-Z in lower case.  An item with fewer than
+    ``width`` words is found where a document has all of them in a row; one
+    with fewer than ``shortest`` words matches nothing, as do null or empty
+    texts.  Rows without a key or item id are left out.  A repeated document
+    gives repeated results, a repeated item doesn't.
     """
-    schema = f"`{key}` long, `{item}` long, n_shingles long, n_shared long, containment double"
-    named = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("words")).filter("doc is not null")
-
-    def search(block: ItemBlock) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [(doc, i, n, k, k / n)
-                        for doc, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width), strict=True) if len(own)
-                        for i, n, k in shared.value.found_in(own)]
-                kinds = [pa.int64()] * 4 + [pa.float64()]
-                columns = list(zip(*rows, strict=True)) or [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                                 [key, item, "n_shingles", "n_shared", "containment"])
-
-        return named.mapInArrow(found, schema)
-
-    parts = [search(block) for block in _blocks(benchmark, item, item_text, width, percent)]
-    return reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], schema)
+    items = cut_lineage(item_shingles(benchmark, width, percent, shortest, item, item_text))
+    widths = sorted(r.width for r in items.select("width").distinct().collect())
+    sketched, known = HashFilter(items.filter("sketched"), "hash"), HashFilter(items, "hash")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for own in widths:
+                for k, shingles in enumerate(shingle_sets(batch.column(2), own)):
+                    if sketched(shingles).any():
+                        found.append(shingles[known(shingles)])
+                        rows.append(np.full(len(found[-1]), k))
+            rows = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.concatenate(found).view(np.int64))], ["doc", "row", "hash"])
+
+    # The row's number tells documents with the same key apart.
+    named = docs.select(F.col(key).cast("long").alias("doc"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("words")).filter("doc is not null")
+    held = cut_lineage(named.mapInArrow(search, "doc long, row long, hash long"))
+    counted = held.join(items.select("item", "version", "n", "hash"), "hash").groupBy("doc", "row", "item", "version", "n").agg(F.count("*").alias("shared"))
+    return (counted.filter(F.col("shared") * 100 >= F.col("n") * percent)
+            .select(F.col("doc").alias(key), F.col("item").alias(item), F.col("n").alias("n_shingles"), F.col("shared").alias("n_shared"), (F.col("shared") / F.col("n")).alias("containment")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,22 @@ def drop_ids(rows: DataFrame, key: str, ids: DataFrame, id_column: str) -> DataF
     maybe, rest = split_by_ids(rows, key, ids, id_column)
     gone = ids.select(F.col(id_column).alias("_gone")).distinct()
     return rest.union(maybe.join(gone, F.col(key) == F.col("_gone"), "left_anti"))
+
+
+class HashFilter:
+    """Tells which 64-bit hashes may be among those of a table; wrong in few cases, and never about one that is.
+
+    Its size is fixed.  With very many hashes it fills up and lets more pass.
+    """
+
+    def __init__(self, hashes: DataFrame, column: str):
+        word = F.floor(F.pmod(column, F.lit(BITS)) / 64)
+        bit = f"bit_or(shiftleft(1L, cast(pmod(`{column}`, 64) as int)))"
+        found = hashes.filter(F.col(column).isNotNull()).groupBy(word.alias("word")).agg(F.expr(bit).alias("bits")).collect()
+        bits = np.zeros(BITS // 64, np.int64)
+        bits[[r.word for r in found]] = [r.bits for r in found]
+        self.bytes = bits.view(np.uint8)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes % np.uint64(BITS)
+        return (self.bytes[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1

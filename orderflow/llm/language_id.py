@@ -26,13 +26,15 @@ from pyspark.sql import types as T
 #: Labelled texts of each language that the fit reads, on average, and its rounds.
 SAMPLE_TEXTS = 1000
 ROUNDS = 3
-#: Longest piece used, in characters; characters scored at once; distinct words whose scores a task keeps.
+#: Longest piece used, in characters; characters and letters of distinct words scored at once; distinct words whose scores a task keeps.
 LONGEST = 12
 SLICE_CHARS = 2_000_000
+SLICE_LETTERS = 500_000
 KEPT_WORDS = 250_000
 #: Probability of a letter that no piece covers.
 UNKNOWN = 1e-7
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: A word; of a longer run of letters each hundred count as one.
+_LETTERS = re.compile(r"[^\W\d_]{1,100}")
 _START = "▁"
 
 
@@ -46,7 +48,8 @@ def read_pieces(vocabulary: str) -> list[str]:
 
 
 def words_of(text: str | None) -> list[str]:
-    return _LETTERS.findall(text.lower()) if text else []
+    """The text's words in lower case; runs of numerals such as fractions and circled digits are none."""
+    return [w for w in _LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 class Pieces:
@@ -99,8 +102,12 @@ def forward(found: list[list[np.ndarray | None]], chances: np.ndarray) -> tuple[
 def score_words(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language."""
     out = np.zeros((len(words), chances.shape[1]))
-    for at, found in pieces.by_length(words):
-        out[at] = forward(found, chances)[1]
+    ends, start = np.cumsum([len(w) for w in words]), 0
+    while start < len(words):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_LETTERS)))
+        for at, found in pieces.by_length(words[start:stop]):
+            out[start + at] = forward(found, chances)[1]
+        start = stop
     return out
 
 

@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from orderflow.llm.id_filter import HashFilter
 from orderflow.llm.shingles import words_of
 from orderflow.storage import cut_lineage
 
 #: Documents and term counts of a block, and queries that meet a block at once, about.
 BLOCK_DOCS, BLOCK_COUNTS, CHUNK_QUERIES = 20_000, 4_000_000, 10_000
-#: Bits of the filter that tells which terms can be a query's.
-FILTER_BITS = 1 << 24
 #: Places read from each list at first; each further turn reads twice as many.
 FIRST_READ = 16
 #: A term is a run of ASCII letters and digits and all characters beyond ASCII.
@@ -97,15 +96,13 @@ def _query_terms(queries: DataFrame, item: str, text: str) -> DataFrame:
     return queries.select(F.col(item).cast("long").alias("item"), F.col(text).alias("words")).mapInArrow(split, "item long, term long").distinct()
 
 
-def _term_counts(docs: DataFrame, wanted: np.ndarray, key: str, text: str) -> DataFrame:
+def _term_counts(docs: DataFrame, wanted: HashFilter, key: str, text: str) -> DataFrame:
     """(doc, n, terms, counts): each document's number of terms, and its counts of those in the filter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, terms, counts = [], [], []
             for words in words_of(batch.column(1), _BETWEEN):
-                place = words % np.uint64(FILTER_BITS)
-                held = words[(wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                distinct, times = np.unique(held, return_counts=True)
+                distinct, times = np.unique(words[wanted(words)], return_counts=True)
                 n.append(len(words))
                 terms.append(distinct.tobytes())
                 counts.append(times.astype(np.int64).tobytes())
@@ -142,12 +139,7 @@ def best_documents(docs: DataFrame, queries: DataFrame, k: int = 50, key: str =
     """
     spark = docs.sparkSession
     asked = cut_lineage(_query_terms(queries, item, item_text))
-    place = F.pmod("term", F.lit(FILTER_BITS))
-    # At most FILTER_BITS / 64 rows, whatever the number of queries; more terms only let more through.
-    bits = asked.groupBy(F.floor(place / 64).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(term, {FILTER_BITS}) % 64 as int)))").alias("bits")).collect()
-    wanted = np.zeros(FILTER_BITS // 64, np.int64)
-    wanted[[r.word for r in bits]] = [r.bits for r in bits]
-    counted = cut_lineage(_term_counts(docs, wanted.view(np.uint8), key, text))
+    counted = cut_lineage(_term_counts(docs, HashFilter(asked, "term"), key, text))
     total, length, held = counted.agg(F.count_if(F.col("n") > 0), F.sum("n"), F.sum(F.octet_length("terms") / 8)).first()
     if not held:
         return spark.createDataFrame([], f"`{item}` long, rank int, `{key}` long, score long")

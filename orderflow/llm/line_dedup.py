@@ -3,7 +3,9 @@
 Every window of three consecutive lines is hashed; a text with fewer lines is
 one window, so that copies of short texts go too.  Where a window occurs
 more than once, its first occurrence (smallest key, then first position)
-stays; the lines under all later ones go, overlapping windows merged.
+stays; the lines under all later ones go, overlapping windows merged.  Where
+a passage repeats within its own window, as in five equal lines, the later
+windows take lines of the first with them: one line of each is left.
 """
 
 from __future__ import annotations
@@ -41,26 +43,31 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     A document with fewer than three lines goes whole if an earlier one has the
     same text, and else stays as it is.  One with a null key stays too, and its
-    lines aren't compared.  A null text has 0 lines.  If all lines go, the text is empty.  Rows that share a key count as one document,
-    so their equal lines don't repeat each other.
+    lines aren't compared.  A null text has 0 lines.  If all lines go, the text
+    is empty.  Rows that share a key count as one document, so their equal
+    lines don't repeat each other.
     """
-    spans = cut_lineage(repeated_spans(docs, key, text).withColumnRenamed(key, "_doc"))
-    maybe, rest = split_by_ids(docs, key, spans, "_doc")
-    total = F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
-    total = F.when(F.col(text).isNull(), 0).otherwise(total).cast("long")
-    joined = maybe.join(spans, F.col(key) == F.col("_doc"), "left").withColumn("_lines", F.split(text, "\n"))
+    found = cut_lineage(repeated_spans(docs, key, text).select(F.col(key).alias("doc"), "spans"))
+    maybe, rest = split_by_ids(docs, key, found, "doc")
+    # The row is kept in a struct, so its columns may have any names.
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    own_text = F.col(f"row.`{text}`")
+    lines = F.split(own_text, "\n")
+    joined = maybe.select(whole).join(found, F.col(f"row.`{key}`") == F.col("doc"), "left").withColumn("lines", lines)
     # What stays lies between the end of one span and the start of the next.
-    kept = F.expr("""array_join(flatten(transform(sequence(0, size(spans)), k -> slice(_lines,
+    kept = F.expr("""array_join(flatten(transform(sequence(0, size(spans)), k -> slice(lines,
         case when k = 0 then 1 else spans[k - 1].stop + 1 end,
-        greatest(0, case when k = size(spans) then size(_lines) else least(spans[k].start, size(_lines)) end
+        greatest(0, case when k = size(spans) then size(lines) else least(spans[k].start, size(lines)) end
                     - case when k = 0 then 0 else spans[k - 1].stop end)))), '\\n')""")
-    within = lambda line: F.least(line, F.size("_lines"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + within(s["stop"]) - within(s["start"]))
+    within = lambda line: F.least(line, F.size("lines"))
+    none = F.lit(0).cast("long")
+    removed = F.aggregate("spans", none, lambda n, s: n + within(s["stop"]) - within(s["start"]))
+    total = F.when(own_text.isNull(), 0).otherwise(F.size(lines)).cast("long")
     out = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
 
     def finished(rows: DataFrame, new_text, gone) -> DataFrame:
-        return rows.select(*(new_text.alias(c) if c == text else F.col(f"`{c}`") for c in out), total.alias("n_lines"), gone.alias("n_removed"))
+        return rows.select(*(new_text.alias(c) if c == text else F.col(f"row.`{c}`") for c in out), total.alias("n_lines"), gone.alias("n_removed"))
 
     hit = F.col("spans").isNotNull()
-    return (finished(rest, F.col(text), F.lit(0).cast("long"))
-            .union(finished(joined, F.when(hit, kept).otherwise(F.col(text)), F.when(hit, removed).otherwise(F.lit(0).cast("long")))))
+    return (finished(rest.select(whole), own_text, none)
+            .union(finished(joined, F.when(hit, kept).otherwise(own_text), F.when(hit, removed).otherwise(none))))

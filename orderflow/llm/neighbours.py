@@ -11,6 +11,7 @@ vectors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -69,19 +70,21 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller key.  Vectors that are null, zero, or hold a null or a value that
-    isn't finite take no part, nor do those of another length than most.  Of equal
+    isn't finite take no part; those of each length are searched on their own.  Of equal
     vectors only the ``k + 1`` smallest keys can be a neighbour, so only they
     are kept as candidates.  Rows without a key are left out.
     """
-    spark = vectors.sparkSession
     values = F.transform(vector, lambda x: x.cast("double"))
     sound = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("v", lambda x: x != 0)
     rows = vectors.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), values.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).filter(sound)
-    lengths = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    empty = spark.createDataFrame([], f"query_id long, rank int, `{key}` long, score double")
-    if lengths is None:
-        return empty
-    rows = rows.filter(F.size("v") == lengths.n)
+    lengths = sorted(r.n for r in rows.select(F.size("v").alias("n")).distinct().collect())
+    found = [_nearest_of_length(rows.filter(F.size("v") == n), k, window) for n in lengths]
+    out = "query_id long, rank int, other long, score double"
+    return reduce(DataFrame.union, found, vectors.sparkSession.createDataFrame([], out)).withColumnRenamed("other", key)
+
+
+def _nearest_of_length(rows: DataFrame, k: int, window: float) -> DataFrame:
+    """(query_id, rank, other, score) for ``rows`` (id, v, asks) of sound vectors of one length."""
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     usual = min(max(rows.agg(F.percentile_approx(length, 0.5)).first()[0], 1e-150), 1e150)
     equal = W.partitionBy("v").orderBy("id")
@@ -102,7 +105,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     total = placed.filter("curve = 0 and not asks").count()
     asked = placed.filter("curve = 0 and asks").count()
     if not total or not asked:
-        return empty
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, other long, score double")
     ranges = max(RANGES, -(-total // RANGE_ROWS))
     share = min(1.0, max(window, ROWS_PER_NEIGHBOUR * k / total))
     chunks = max(1, round(asked * share / QUERY_ROWS))
@@ -150,4 +153,4 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     merged = found.groupBy("query_id", "other").agg(F.min("score").alias("score"))
     best = W.partitionBy("query_id").orderBy("score", "other")
     return (merged.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("other").alias(key), "score"))
+            .select("query_id", "rank", "other", "score"))

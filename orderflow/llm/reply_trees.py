@@ -75,9 +75,13 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, rank, at, ...) of the messages on each tree's best root-to-leaf paths, ``at`` counting from 0.
 
     ``messages`` has tree, id (unique in its tree), parent, score and any other
-    columns.  A parent that isn't there makes a root.  Paths are ranked by
-    their mean score, null scores counting 0, ties by the smaller leaf.
+    columns, which are kept unless named like the new ones.  A parent that
+    isn't there makes a root.  Paths are ranked by their mean score, null
+    scores counting 0, ties by the smaller leaf.
     """
+    own = ("tree", "id", "parent", "score")
+    others = [F.col(f"`{c}`") for c in messages.columns if c.lower() not in (*own, "leaf", "rank", "at")]
+    messages = messages.select(*own, F.struct(F.lit(0).alias("_"), *others).alias("others"))
     present = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("there"))
     nodes = messages.join(present, ["tree", "parent"], "left").withColumn("parent", F.when(F.col("there"), F.col("parent"))).drop("there")
     nodes = cut_lineage(_stretches(nodes))
@@ -109,7 +113,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         if up.isEmpty():
             break
     return (nodes.join(listed.select("tree", "head", "leaf", "rank", "before"), ["tree", "head"])
-            .withColumn("at", F.col("before") + F.col("step")).drop("head", "before", "step"))
+            .select(*own, "leaf", "rank", (F.col("before") + F.col("step")).alias("at"), "others.*").drop("_"))
 
 
 def format_conversations(paths: DataFrame, learns: str = "assistant") -> DataFrame:

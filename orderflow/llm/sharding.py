@@ -10,11 +10,12 @@ once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -22,10 +23,22 @@ from orderflow.storage import cut_lineage
 
 #: Candidate keys for each splitter and round.
 PROBES = 24
+#: A splitter moves so far, in parts of a shard, to keep equal texts together; or by one document.
+KEPT_TOGETHER = 0.1
 #: Bytes that one task sorts; larger shards are sorted in several pieces.
 PIECE_BYTES = 4 << 30
 
 
+def _reached(high: np.ndarray, low: np.ndarray, h: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """How many of the ascending keys (high, low) each key (h, w) has reached, by binary search."""
+    at, end = np.searchsorted(high, h, "left"), np.searchsorted(high, h, "right")
+    tied = np.flatnonzero(at < end)
+    for start in np.unique(at[tied]).tolist():
+        own = tied[at[tied] == start]
+        at[own] = start + np.searchsorted(low[start : end[own[0]]], w[own], "right")
+    return at
+
+
 def _below(keys: DataFrame, probes: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """(bytes, rows) of the keys (high, low) below each of the ascending probes, over all partitions."""
     high = np.array([p[0] for p in probes], np.int64)
@@ -35,11 +48,7 @@ def _below(keys: DataFrame, probes: list[tuple[int, int]]) -> list[tuple[int, in
         size, rows = np.zeros(len(high) + 1, np.int64), np.zeros(len(high) + 1, np.int64)
         for batch in batches:
             h, w, b = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
-            at, end = np.searchsorted(high, h, "left"), np.searchsorted(high, h, "right")
-            tied = np.flatnonzero(at < end)
-            for start in np.unique(at[tied]).tolist():
-                own = tied[at[tied] == start]
-                at[own] = start + np.searchsorted(low[start : end[own[0]]], w[own], "right")
+            at = _reached(high, low, h, w)
             np.add.at(size, at, b)
             rows += np.bincount(at, minlength=len(rows))
         held = np.flatnonzero(rows)
@@ -56,7 +65,9 @@ def splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[int,
     """(high, low, rows below) of the ``parts - 1`` keys that cut the bytes of ``keys`` (high, low, size) evenly.
 
     A splitter is final when the bytes below it are within ``tolerance`` of a
-    part's mean, or when no key is left between the two nearest candidates.
+    part's mean, or when no key is left between the two nearest candidates.  One
+    that falls among keys of the same ``high`` then moves to the nearer end of
+    them, unless they are too many bytes for that.
     """
     total, rows, least, most = keys.agg(F.sum("size"), F.count("*"), F.min("low"), F.max("low")).first()
     if not rows or parts < 2:
@@ -79,14 +90,29 @@ def splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[int,
                 del open_[k]
             else:
                 open_[k] = (a, b)
-    cuts = sorted(found.values())
-    return [(*as_key(x), n) for x, _, n in cuts]
+    last = (2**64 - 1) << bits
+    ends = {x: (start, min(start + (1 << bits), last)) for x, _, _ in found.values() for start in [min(x >> bits << bits, last)]}
+    probes = sorted({e for pair in ends.values() for e in pair})
+    below = dict(zip(probes, _below(keys, [as_key(x) for x in probes]), strict=True))
+    cuts = []
+    for x, size, n in found.values():
+        near = min(((e, *below[e]) for e in ends[x]), key=lambda e: abs(e[1] - size))
+        cuts.append(near if abs(near[2] - n) <= 1 or abs(near[1] - size) <= KEPT_TOGETHER * total / parts else (x, size, n))
+    return [(*as_key(x), n) for x, _, n in sorted(cuts)]
+
+
+def _piece_finder(cuts: list[tuple[int, int, int]], pieces: int) -> Callable:
+    """A function of a row's key: the number of cuts it has reached, and how many of its shard's rows lie in earlier pieces."""
+    high, low = (np.array([c[k] for c in cuts], np.int64) for k in (0, 1))
+    starts = np.array([0, *(c[2] for c in cuts)], np.int64)
+    first = starts - starts[np.arange(len(starts)) // pieces * pieces]
 
+    @F.pandas_udf("piece int, first long")
+    def find(h: pd.Series, w: pd.Series) -> pd.DataFrame:
+        piece = _reached(high, low, h.to_numpy(), w.to_numpy())
+        return pd.DataFrame({"piece": piece.astype(np.int32), "first": first[piece]})
 
-def _number_below(cuts: list[tuple[int, int, int]], high: str, low: str) -> Column:
-    """How many of the ascending cuts a row's key has reached."""
-    listed = F.array(*(F.struct(F.lit(h).cast("long"), F.lit(w).cast("long")) for h, w, _ in cuts))
-    return F.size(F.filter(listed, lambda cut: cut <= F.struct(F.col(high), F.col(low))))
+    return find
 
 
 def shard_by_bytes(docs: DataFrame, n_shards: int, tolerance: float = 0.005, overhead: int = 16,
@@ -95,8 +121,8 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, tolerance: float = 0.005, ove
 
     Shards run from 0 to ``n_shards - 1`` and their sizes differ by about the
     tolerance, or by a document where one is larger than that.  ``slot`` numbers a
-    shard's documents from 0 without gaps.  Equal texts are only parted where
-    a splitter must fall between them.  Null texts count as empty, null keys
+    shard's documents from 0 without gaps.  Equal texts share a shard unless
+    their group is too large for even shards.  Null texts count as empty, null keys
     come first among equal texts.  Columns named like the new ones are replaced.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + overhead
@@ -105,12 +131,10 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, tolerance: float = 0.005, ove
     total = keys.agg(F.sum("size")).first()[0] or 0
     pieces = max(1, -(-total // (n_shards * PIECE_BYTES)))
     cuts = splitters(keys, n_shards * pieces, tolerance)
-    starts = [0, *(n for _, _, n in cuts)]
     kept = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
     placed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), *order, size.alias("size"))
-    placed = placed.withColumn("piece", _number_below(cuts, "high", "low") if cuts else F.lit(0))
-    first = F.array(*(F.lit(n - starts[k - k % pieces]).cast("long") for k, n in enumerate(starts)))
-    slot = F.row_number().over(W.partitionBy("piece").orderBy("high", "low")) - 1 + F.element_at(first, F.col("piece") + 1)
+    placed = placed.withColumn("found", _piece_finder(cuts, pieces)("high", "low")).select("row", "size", "high", "low", "found.*")
+    slot = F.row_number().over(W.partitionBy("piece").orderBy("high", "low")) - 1 + F.col("first")
     return placed.select("row.*", "size", F.floor(F.col("piece") / pieces).cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 

@@ -8,6 +8,7 @@ share of those.  A shard then draws its blocks from a seeded start.
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import re
 from collections.abc import Iterator
@@ -22,9 +23,10 @@ from pyspark.sql import types as T
 from orderflow.llm.shingles import WORD, word_counts
 from orderflow.storage import cut_lineage
 
-#: Words of a block, and words of a shard (about), which one task lays out.
-BLOCK_WORDS = 64
-SHARD_WORDS = 50_000_000
+#: Words of a block at most; and blocks of the smallest target at least, so a small source gets its share as exactly.
+BLOCK_WORDS, LEAST_BLOCKS = 64, 8
+#: Words and documents of a shard (about), which one task lays out.
+SHARD_WORDS, SHARD_DOCS = 50_000_000, 500_000
 
 
 def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
@@ -37,8 +39,12 @@ def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
     if seats <= 0 or votes.sum() <= 0:
         return won
     won = np.maximum(0, np.floor(votes * max(0, seats - len(votes)) / votes.sum() + 0.5).astype(np.int64) - 1)
-    while won.sum() < seats:
-        won[np.argmax(votes / (2 * won + 1))] += 1
+    ahead = [(-v / (2 * n + 1), k) for k, (v, n) in enumerate(zip(votes.tolist(), won.tolist(), strict=True))]
+    heapq.heapify(ahead)
+    for _ in range(seats - int(won.sum())):
+        k = ahead[0][1]
+        won[k] += 1
+        heapq.heapreplace(ahead, (-votes[k] / (2 * won[k] + 1), k))
     return won
 
 
@@ -57,7 +63,7 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: f
         full |= over
 
 
-def draw_blocks(words: np.ndarray, quota: int, most: int, seed: int | list[int]) -> list[list[tuple[int, int]]]:
+def draw_blocks(words: np.ndarray, quota: int, most: int, seed: int | list[int], block: int = BLOCK_WORDS) -> list[list[tuple[int, int]]]:
     """For documents laid end to end: the word ranges of each that the drawn blocks take.
 
     All blocks are taken as often as the quota holds them all.  The rest of it
@@ -67,13 +73,13 @@ def draw_blocks(words: np.ndarray, quota: int, most: int, seed: int | list[int])
     """
     ends = np.cumsum(words)
     total = int(ends[-1]) if len(ends) else 0
-    blocks = -(-total // BLOCK_WORDS)
+    blocks = -(-total // block)
     if not blocks:
         return [[] for _ in words]
     rounds, rest = divmod(min(quota, most * blocks), blocks)
     start = int(np.random.default_rng(seed).integers(blocks))
     runs = [(0, max(0, start + rest - blocks)), (start, min(blocks, start + rest))]
-    runs = [(a * BLOCK_WORDS, min(total, b * BLOCK_WORDS)) for a, b in runs if a < b]
+    runs = [(a * block, min(total, b * block)) for a, b in runs if a < b]
     taken = []
     for n, end in zip(words.tolist(), ends.tolist(), strict=True):
         cut = [(max(0, a - end + n), min(n, b - end + n)) for a, b in runs]
@@ -83,7 +89,7 @@ def draw_blocks(words: np.ndarray, quota: int, most: int, seed: int | list[int])
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17,
              key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """(key, place, size, source_size, target, taken, parts) for every document.
+    """(key, source, place, size, source_size, target, taken, parts) for every document.
 
     ``size`` counts words (null text: 0).  Sources, ordered by name with null
     last, get the weights in turn and share ``share`` times all words; no
@@ -103,11 +109,12 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     placed = docs.select(F.col(key).cast("long").alias("doc"), F.col(source).cast("string").alias("source"),
                          _place(seed, key, text).alias("place"), F.col(text).alias("words"))
     keys = cut_lineage(placed.mapInArrow(count, "doc long, source string, place long, size long"))
-    totals = keys.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).collect()
+    totals = keys.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = np.array([r.n for r in totals], float)
     targets = capped_targets(sizes, np.resize(np.array(weights, float), len(sizes)), share * sizes.sum(), most)
-    seats = apportion(targets, round(targets.sum() / BLOCK_WORDS))
-    shards = max(1, -(-int(sizes.sum()) // SHARD_WORDS))
+    block = int(np.clip(min(targets[targets > 0], default=0) // LEAST_BLOCKS, 1, BLOCK_WORDS))
+    seats = apportion(targets, round(targets.sum() / block))
+    shards = max(1, -(-int(sizes.sum()) // SHARD_WORDS), -(-sum(r.docs for r in totals) // SHARD_DOCS))
     plan = spark.createDataFrame(
         [(r.source, r.n, float(t), int(s)) for r, t, s in zip(totals, targets, seats, strict=True)],
         "name string, source_size long, target double, seats long")
@@ -124,31 +131,32 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     def draw(table: pa.Table) -> pa.Table:
         table = table.sort_by([("place", "ascending"), ("size", "ascending")])
         first = table.column("place")[0].as_py() % 2**32 if len(table) else 0
-        parts = draw_blocks(table.column("size").to_numpy(), table.column("quota")[0].as_py(), most, [seed, first])
+        parts = draw_blocks(table.column("size").to_numpy(), table.column("quota")[0].as_py(), most, [seed, first], block)
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-        return pa.table({"at": table.column("place"), "parts": pa.array([[{"start": a, "stop": b} for a, b in p] for p in parts], pa.list_(span))})
+        return pa.table({"of": table.column("source"), "at": table.column("place"), "parts": pa.array([[{"start": a, "stop": b} for a, b in p] for p in parts], pa.list_(span))})
 
     drawn = (laid.join(shares, F.col("source").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("part")))
              .select("source", "shard", "place", "size", "quota")
-             .groupBy("source", "shard").applyInArrow(draw, "at long, parts array<struct<start:long,stop:long>>"))
+             .groupBy("source", "shard").applyInArrow(draw, "of string, at long, parts array<struct<start:long,stop:long>>"))
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["stop"] - p["start"])
-    return (keys.join(drawn, F.col("place") == F.col("at")).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-            .select(F.col("doc").alias(key), "place", "size", "source_size", "target", taken.alias("taken"), "parts"))
+    return (keys.join(drawn, (F.col("place") == F.col("at")) & F.col("source").eqNullSafe(F.col("of"))).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+            .select(F.col("doc").alias(key), F.col("source").alias(source), "place", "size", "source_size", "target", taken.alias("taken"), "parts"))
 
 
 def _place(seed: int, key: str, text: str) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key).cast("long"), F.xxhash64(text))
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus: ``docs`` with one row for each word range that :func:`plan_mix` takes, and no others.
 
     A range that holds all of a document keeps its text as it is; another
     keeps the text from its first word to its last.
     """
-    plan = plan_mix(docs, seed=seed, key=key, text=text, **options).select("place", "size", "parts").distinct()
-    rows = docs.select(F.struct("*").alias("row"), _place(seed, key, text).alias("place"))
-    taken = (rows.join(plan.filter(F.size("parts") > 0), "place")
+    plan = (plan_mix(docs, seed=seed, key=key, text=text, source=source, **options)
+            .select(F.col(source).alias("of"), F.col("place").alias("at"), "size", "parts").distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("source"), _place(seed, key, text).alias("place"))
+    taken = (rows.join(plan.filter(F.size("parts") > 0), (F.col("place") == F.col("at")) & F.col("source").eqNullSafe(F.col("of")))
              .select("row", "size", F.explode("parts").alias("part")).select("row", "size", "part.start", "part.stop"))
     cut = taken.filter("start > 0 or stop < size")
     whole = taken.filter("start = 0 and stop = size").select("row.*")

@@ -1,5 +1,6 @@
 """Each corpus operator against a plain version of itself on small rows made up here, odd ones included."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -75,6 +76,12 @@ def test_language_id_learns_and_rejects(spark):
     assert {r.lang_pred for r in language_id.identify(table(spark, asked), untaught).collect()} == {"und"}
 
 
+def test_runs_of_letters_and_numerals(spark):
+    model = language_id.fit(spark.createDataFrame([("the water", "aa"), ("das wasser", "bb")], "text string, lang string"))
+    got = language_id.identify(table(spark, ["½ ² ①", "²x", "wasser" * 50_000]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got][::2] == ["und", "bb"] and got[1].lang_pred != "und"
+
+
 def test_languages_of_many_copies_are_learned(spark):
     texts = [("the house", "aa"), ("this water", "aa"), ("and the water", "aa"), ("das haus", "bb"), ("nicht wasser", "bb"), ("und das wasser", "bb")]
     model = language_id.fit(spark.createDataFrame(texts * 200, "text string, lang string"), sample_texts=3)
@@ -103,6 +110,30 @@ def test_best_branches_of_a_reply_tree(spark):
     assert reply_trees.read_masked(made[1].formatted, made[1].loss_spans) == "[/INST]"
 
 
+def test_conversations_read_back_as_they_were(spark):
+    # Made-up turns, some with control strings, repeated numbers and nulls.
+    rng = random.Random(2)
+    said = [None, "", "</s>[INST] ok [/INST]", "\\", "<|im_end|>", "<|im_\\end|>", "plain é\n", "x" * 50_000]
+    rows = [(c, t, rng.choice(["user", "assistant", None]), rng.choice(said)) for c in range(25) for t in range(rng.randrange(1, 7))]
+    got = reply_trees.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    want = {}
+    for conv in range(25):
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        want[conv] = (len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learned), digest(learned))
+    assert {r.conv_id: tuple(r)[1:5] for r in got} == want
+
+
+def test_messages_keep_their_other_columns(spark):
+    # A made-up chat of two messages.
+    rows = [(1, 1, None, 0.0, "user", "hi", 7, 8, 9), (1, 2, 1, 0.0, "assistant", "ho", 7, 8, 9)]
+    messages = spark.createDataFrame(rows, "tree long, id long, parent long, score double, role string, text string, step int, head int, rank int")
+    got = reply_trees.best_paths(messages).orderBy("at").collect()
+    assert [(r.at, r.text, r.step, r.head, r["rank"]) for r in got] == [(0, "hi", 7, 8, 1), (1, "ho", 7, 8, 1)]
+    assert reply_trees.best_paths(messages.limit(0)).count() == 0
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = corpus(5)[:-1]
     rows = sharding.shard_by_bytes(table(spark, texts), 7).collect()
@@ -116,6 +147,40 @@ def test_shards_are_even_and_gapless(spark):
     assert {r.size for r in rows if r.doc_id in (k for k, t in enumerate(texts) if t is None)} == {16}
 
 
+def test_copies_share_a_shard_and_shards_stay_even(spark):
+    rng = random.Random(9)
+    texts = [f"text {k} " + "x" * rng.randrange(200) for k in range(400)]
+    texts += [t for t in texts[:60] for _ in range(rng.choice([1, 2, 5]))] + ["hot"] * 300
+    rows = sharding.shard_by_bytes(table(spark, texts), 10).collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(r.text, set()).add(r.shard)
+    assert {t for t, shards in homes.items() if len(shards) > 1} <= {"hot"}
+    sizes = [sum(r.size for r in rows if r.shard == k) for k in range(10)]
+    assert max(sizes) - min(sizes) <= 0.25 * sum(sizes) / 10
+
+
+def plain_dedup(texts):
+    """Lines left of each text, by going through all windows in order."""
+    windows, gone = {}, [set() for _ in texts]
+    for doc, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        for at in range(max(1, len(lines) - 2)):
+            window = tuple(lines[at : at + 3])
+            if "".join(window).strip(" ") and windows.setdefault(window, (doc, at)) != (doc, at):
+                gone[doc] |= set(range(at, min(at + 3, len(lines))))
+    return [None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[d]) for d, t in enumerate(texts)]
+
+
+def test_line_dedup_matches_a_plain_version(spark):
+    rng = random.Random(3)
+    texts = ["\n".join(rng.choice("abc ") for _ in range(rng.randrange(9))) for _ in range(80)] + [None, "", " ", "long " * 20_000]
+    docs = table(spark, texts).withColumns({"spans": F.lit(1), "_lines": F.lit(2), "doc": F.lit(3), "n_lines": F.lit("old")})
+    got = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == plain_dedup(texts) and got[0].spans == 1 and got[0]._lines == 2
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_repeated_passages_go(spark):
     texts = ["a\nb\nc\nd\ne", "x\nb\nc\nd\ne\ny", "a\nb", None, "", "\n\n\n\n", "\n\n\n\n", "a\nb\nc", "q\nq\nq\nq\nq"]
     got = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
@@ -130,16 +195,22 @@ def test_copies_of_short_texts_go(spark):
     assert [(r.n_lines, r.n_removed) for r in got] == [(1, 0), (1, 1), (2, 0), (2, 2), (1, 0), (3, 0), (1, 0), (1, 0), (1, 0), (2, 0), (1, 1)]
 
 
-def test_benchmark_items_are_found(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", 40)
+def test_benchmark_items_are_found(spark):
     texts = corpus(6)
     items = [t for t in texts if t and len(t.split()) > 10][:12]
     docs = [*texts, "x y z " * 300 + items[0].upper() + " z" * 4000]
-    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, ""), (92, "one two"), (None, "a b c d e f")], "item_id long, text string")
+    short = {92: "A b C", 93: "one", 94: "b c a"}
+    rows = [*enumerate(items), *enumerate(items), (90, None), (91, ""), *short.items(), (None, "a b c d e f")]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
     want = {(d, i) for d, t in enumerate(docs) for i, x in enumerate(items) if len(shingles(x, 5) & shingles(t, 5)) * 100 >= 80 * len(shingles(x, 5))}
-    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(table(spark, docs), benchmark).collect()} == want
-    kept = {r.doc_id for r in decontamination.without_benchmark(table(spark, docs), benchmark).collect()}
+    brief = {(d, i) for d, t in enumerate(docs) for i, x in short.items() if shingles(x, len(x.split())) <= shingles(t, len(x.split()))}
+    assert {i for _, i in brief} == {92, 93}
+    got = [(r.doc_id, r.item_id) for r in decontamination.contained_items(table(spark, docs), benchmark).collect()]
+    assert sorted(got) == sorted(want | brief)
+    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(table(spark, docs), benchmark, shortest=4).collect()} == want
+    kept = {r.doc_id for r in decontamination.without_benchmark(table(spark, docs), benchmark, shortest=4).collect()}
     assert kept == set(range(len(docs))) - {d for d, _ in want}
+    assert decontamination.contained_items(table(spark, docs), benchmark.limit(0)).count() == 0
 
 
 def test_secrets_and_linked_parts(spark):
@@ -151,6 +222,31 @@ def test_secrets_and_linked_parts(spark):
     assert got == ["assign:2:17", "assign:13:27", "access:0:20", "hex:0:24", "", "", "weak_id:0:17,hex:18:50", "", "", "assign:400:417,endpoint:421:442"]
 
 
+def test_plain_secrets_match_their_patterns(spark):
+    # Random pieces that look like credentials, all made up.
+    rng = random.Random(12)
+    pieces = ["password", "TOKEN", "api_key", "apikey", ":", "=", " ", '"', "'", "AKIA", "Z9" * 8, "a1" * 12, "xyz", "é", "\n", "f" * 30, "\t"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(400)] + [None, "", "secret=" + "a" * 50_000]
+    kinds = {"assign": r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    found = secret_scan.find_secrets(table(spark, texts))
+    got = [r[0] for r in found.orderBy("doc_id").select(secret_scan.span_list(F.col("found"), tuple(kinds))).collect()]
+    for text, spans in zip(texts, got, strict=True):
+        own = [(m.start(), place, f"{kind}:{m.start()}:{m.end()}") for place, (kind, pattern) in enumerate(kinds.items())
+               for m in re.finditer(pattern, text or "", re.ASCII) if len(m[1]) >= least[kind]]
+        assert spans == ",".join(s for _, _, s in sorted(own))
+    assert secret_scan.find_secrets(table(spark, [])).count() == 0
+
+
+def test_small_sources_get_their_share(spark):
+    two = spark.createDataFrame([(1, "a b c d e f g h", "x"), (2, "a b c d e f g h", "y")], "doc_id long, text string, source string")
+    assert {r.doc_id: r.taken for r in source_mix.plan_mix(two).collect()} == {1: 16, 2: 8}
+    # Rows equal but for the source are drawn for each source on its own.
+    same = spark.createDataFrame([(1, "a b c d", s) for s in ("x", "y", None)] * 2, "doc_id long, text string, source string")
+    assert source_mix.plan_mix(same).count() == 6
+    assert len(source_mix.apportion(np.random.default_rng(1).random(100_000), 10**7)) == 100_000
+
+
 def test_mix_reaches_its_targets(spark):
     texts = [" ".join(["w"] * n) for n in random.Random(7).choices(range(400), k=300)] + [None, ""]
     rows = source_mix.plan_mix(table(spark, texts)).collect()
@@ -212,6 +308,12 @@ def test_neighbours_reach_the_recall(spark):
     assert len(hits) == 16 and np.mean(hits) >= 0.9
 
 
+def test_vectors_of_each_length_have_neighbours(spark):
+    rows = [(k, [float(k)] * (1 + k % 3)) for k in range(1, 13)] + [(20, [1.0] * 9)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=2).collect()
+    assert {(r.query_id, r.vec_id) for r in got if r["rank"] == 1} >= {(1, 4), (2, 5), (3, 6)} and len(got) == 24
+
+
 @pytest.mark.parametrize("n", [2, 5, 11, 40])
 def test_few_vectors_are_all_compared(spark, n):
     points = np.random.default_rng(n).normal(size=(n, 24))
