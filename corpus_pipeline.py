@@ -29,8 +29,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return decontamination.without_benchmark(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    """Documents that hold no benchmark item of three words or more; shorter ones are everyday phrases."""
+    return decontamination.without_benchmark(docs, spark.read.parquet(table_path(data_dir, "benchmark")), shortest=3)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
