@@ -1,6 +1,6 @@
 """Column-expression builders shared by the operators (all JVM-side built-ins)."""
 
-from orderflow.functions.decode import bytes_to_text, event_columns, event_struct, with_parsed_event
+from orderflow.functions.decode import bytes_to_text, event_struct, named_event_columns, with_parsed_event
 from orderflow.functions.money import cents, exact, exact_mean, exact_sum, round2
 from orderflow.functions.text import float_text, int_text, money_text, short_sha256, text_or_none
 from orderflow.functions.timeparse import (
@@ -15,7 +15,7 @@ from orderflow.functions.timeparse import (
 
 __all__ = [
     "MICROS_PER_HOUR", "MICROS_PER_MINUTE", "MICROS_PER_SECOND", "bytes_to_text", "cents",
-    "event_columns", "event_struct", "exact", "exact_mean", "exact_sum",
-    "float_text", "floor_time", "instant_or_now", "int_text", "money_text", "parse_event_time",
+    "event_struct", "exact", "exact_mean", "exact_sum",
+    "float_text", "floor_time", "instant_or_now", "int_text", "money_text", "named_event_columns", "parse_event_time",
     "round2", "short_sha256", "text_or_none", "utc_literal",
 ]

@@ -59,27 +59,33 @@ def event_struct(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     Spark's parser stops at the end of the first object and ignores what
     follows.  The text is therefore parsed as a member of a larger object:
     if more than one value is there, the parser fails or never reaches the
-    member behind it.
+    member behind it.  Only further members could still follow the first
+    object; where a text looks so, it must also be the one item of a list.
     """
     # The member after the text is read only if the text is one whole value.
     both = T.StructType([T.StructField("_text", schema), T.StructField("_after", T.IntegerType())])
     wrapped = F.from_json(F.concat(F.lit('{"_text":'), text, F.lit(',"_after":1}')), both, _JSON_OPTIONS)
-    return F.transform(F.array(wrapped), lambda w: F.when(w["_after"] == 1, w["_text"]))[0]
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType([T.StructField("_", T.StringType())])), _JSON_OPTIONS)
+    sound = ~text.rlike(r'\}\s*,\s*"') | (F.coalesce(F.size(items), F.lit(0)) == 1)
+    return F.transform(F.array(wrapped), lambda w: F.when((w["_after"] == 1) & sound, w["_text"]))[0]
 
 
-def event_columns(parsed: Column, raw: Column) -> list[Column]:
-    """The 17 event fields of a parsed struct, with the type guards applied."""
-    return _guarded_fields(parsed, raw)
+def named_event_columns() -> list[Column]:
+    """The 17 event fields from the columns that :func:`with_parsed_event` adds, with the type guards applied."""
+    return _named_event_columns()
 
 
-def named_event_columns(parsed_name: str = "_event", raw_name: str = "_raw") -> list[Column]:
-    """:func:`event_columns` over columns named ``parsed_name`` and ``raw_name``, built once per context."""
-    return _named_event_columns(parsed_name, raw_name)
+@per_context
+def _named_event_columns() -> list[Column]:
+    return _guarded_fields(F.col("_event"), F.col("_raw"))
 
 
-@per_context
-def _named_event_columns(parsed_name: str, raw_name: str) -> list[Column]:
-    return _guarded_fields(F.col(parsed_name), F.col(raw_name))
+def _number_as_written(value: Column, raw: Column, name: str) -> Column:
+    """The digits of a number in a text field; a text that only looks like a number stays as it is."""
+    number = F.from_json(raw, T.StructType([T.StructField(name, T.DoubleType())]), _JSON_OPTIONS)[name]
+    # Nested members may have the same name, but hardly the same value.
+    written = F.filter(F.regexp_extract_all(raw, F.lit(_number_of(name)), F.lit(1)), lambda digits: digits.cast("double") == number)
+    return F.coalesce(F.try_element_at(written, F.lit(-1)), value)
 
 
 def _guarded_fields(parsed: Column, raw: Column) -> list[Column]:
@@ -95,7 +101,7 @@ def _guarded_fields(parsed: Column, raw: Column) -> list[Column]:
             c = F.when(
                 c.startswith("{") | c.startswith("["),
                 F.when(_member_is_container(raw, f.name), F.lit(None).cast("string")).otherwise(c),
-            ).when(c.rlike(rf"^{_NUMBER}\z") & raw.rlike(_number_of(f.name)), F.regexp_extract(raw, _number_of(f.name), 1)).otherwise(c)
+            ).when(c.rlike(rf"^{_NUMBER}\z") & raw.rlike(_number_of(f.name)), _number_as_written(c, raw, f.name)).otherwise(c)
         cols.append(c.alias(f.name))
     return cols
 
@@ -132,4 +138,4 @@ def with_parsed_event(df, raw_col: str = "_raw", name: str = "_event", schema: T
     return df.select("*", F.inline(F.array(parsed)))
 
 
-__all__ = ["EVENT_FIELDS", "NUMBER_TEXTS", "bytes_to_text", "event_columns", "event_struct", "mistyped_numbers", "with_parsed_event"]
+__all__ = ["EVENT_FIELDS", "NUMBER_TEXTS", "bytes_to_text", "event_struct", "mistyped_numbers", "named_event_columns", "with_parsed_event"]

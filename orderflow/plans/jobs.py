@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.operators import insights as ins
 from orderflow.operators import marts, reports
 from orderflow.operators.case_review import case_review
+from orderflow.operators.message_schema import message_schema_report as schema_report
 from orderflow.operators.metrics import latest_metrics, minute_metrics
 from orderflow.operators.quality import (
     add_anomaly_flags,
@@ -38,7 +39,7 @@ from orderflow.schema import FACT_FIELDS, METRIC_FIELDS
 from orderflow.sources.jsonl import scan_jsonl
 from orderflow.sources.publish import encode_events
 from orderflow.sources.tables import read_table, table_path
-from orderflow.sources.topic import decode_messages, read_record_files_stream, replay_from_offsets
+from orderflow.sources.topic import decode_messages, parsed_messages, read_record_files_stream, replay_from_offsets
 from orderflow.storage import work_dir
 from orderflow.streaming.pipeline import BACKLOG_TRIGGER, StreamTables, await_all, start_console_metrics, start_sales_stream
 from orderflow.streaming.sinks import read_fact_table, read_metric_log
@@ -151,6 +152,11 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.resent_records(read_table(spark, data_dir, "order_messages"))
 
 
+def message_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and types that the topic's messages have, and how many values decoding drops."""
+    return schema_report(parsed_messages(read_table(spark, data_dir, "order_messages")))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, distinct offsets, offset range, valid and invalid counts."""
     return reports.load_reconciliation(enriched(spark, data_dir))

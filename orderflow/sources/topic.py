@@ -38,6 +38,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return _parsed(records).select(*named_event_columns(), *LINEAGE_FIELDS)
 
 
+def parsed_messages(records: DataFrame) -> DataFrame:
+    """:func:`decode_messages` with the value's text ``_raw`` and whether it ``is_object``, one JSON object."""
+    return _parsed(records).select("_raw", F.coalesce(F.col("_event").isNotNull(), F.lit(False)).alias("is_object"), *named_event_columns(), *LINEAGE_FIELDS)
+
+
 def decode_mistyped_numbers(records: DataFrame) -> DataFrame:
     """The records that lack a number, decoded with numbers of the wrong JSON type read as well.
 
