@@ -382,26 +382,27 @@ def mart_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming and loading
 
-def stream_tables(spark: SparkSession, name: str, late_drops: bool = False) -> StreamTables:
+def stream_tables(spark: SparkSession, name: str, late_drops: bool = False, events: bool = True, metrics: bool = True) -> StreamTables:
     """Fresh output folders for one streaming run, under the session's checkpoint directory."""
     base = work_dir(spark, name)
     return StreamTables(
-        facts=f"{base}/fact_events", errors=f"{base}/error_events", metrics=f"{base}/metric_log",
+        facts=f"{base}/fact_events" if events else None, errors=f"{base}/error_events" if events else None,
+        metrics=f"{base}/metric_log" if metrics else None,
         checkpoints=f"{base}/_checkpoints", late_drops=f"{base}/late_drops" if late_drops else None,
     )
 
 
 def run_stream_over(spark: SparkSession, records_path: str, name: str, rules=DEFAULT_RULES, loader="sales_stream",
-                    max_files_per_trigger: int | None = None, late_drops: bool = False) -> StreamTables:
-    """Run the streaming job over landed topic records until the backlog is consumed."""
-    tables = stream_tables(spark, name, late_drops)
+                    max_files_per_trigger: int | None = None, **outputs: bool) -> StreamTables:
+    """Run the streaming job over landed topic records until the backlog is consumed; ``outputs`` as in :func:`stream_tables`."""
+    tables = stream_tables(spark, name, **outputs)
     records = read_record_files_stream(spark, records_path, max_files_per_trigger)
     await_all(start_sales_stream(records, tables, rules, BACKLOG_TRIGGER, loader=loader))
     return tables
 
 
-def _stream_once(spark: SparkSession, data_dir: str, name: str, rules=DEFAULT_RULES, loader="sales_stream") -> StreamTables:
-    return run_stream_over(spark, table_path(data_dir, "order_messages"), name, rules, loader)
+def _stream_once(spark: SparkSession, data_dir: str, name: str, rules=DEFAULT_RULES, loader="sales_stream", **outputs: bool) -> StreamTables:
+    return run_stream_over(spark, table_path(data_dir, "order_messages"), name, rules, loader, **outputs)
 
 
 def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,22 +413,22 @@ def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every topic record once; return the rows the fact sink wrote."""
-    return read_fact_table(spark, _stream_once(spark, data_dir, "stream_facts").facts)
+    return read_fact_table(spark, _stream_once(spark, data_dir, "stream_facts", metrics=False).facts)
 
 
 def stream_error_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every topic record once; return the rows the error sink wrote."""
-    return read_fact_table(spark, _stream_once(spark, data_dir, "stream_errors").errors)
+    return read_fact_table(spark, _stream_once(spark, data_dir, "stream_errors", metrics=False).errors)
 
 
 def stream_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every topic record once; return the metrics change log it wrote."""
-    return read_metric_log(spark, _stream_once(spark, data_dir, "stream_metrics").metrics)
+    return read_metric_log(spark, _stream_once(spark, data_dir, "stream_metrics", events=False).metrics)
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every topic record once; return the latest logged version of every metric group."""
-    log = read_metric_log(spark, _stream_once(spark, data_dir, "stream_latest").metrics)
+    log = read_metric_log(spark, _stream_once(spark, data_dir, "stream_latest", events=False).metrics)
     return latest_metrics(log).select(*METRIC_FIELDS)
 
 

@@ -1,11 +1,12 @@
 """The streaming sales job: topic records -> fact, error and metrics tables.
 
-One enriched stream feeds three independent queries, each with its own
-checkpoint: valid events to the fact table, invalid events to the error
-table, and watermarked per-minute metrics (update mode) to the metrics
-change log.  Sinks are idempotent per micro-batch (see
-:mod:`orderflow.streaming.sinks`).  The first failing query stops the
-others and its error is raised.
+One enriched stream feeds two independent queries, each with its own
+checkpoint.  One decodes each micro-batch once and sorts it into the fact and
+the error table, and can keep a report of every batch and the events that the
+metrics dropped as late.  The other writes watermarked per-minute metrics
+(update mode) to the metrics change log.  Sinks are idempotent per micro-batch
+(see :mod:`orderflow.streaming.sinks`).  The first failing query stops the
+other and its error is raised.
 """
 
 from __future__ import annotations
@@ -15,15 +16,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.metrics import minute_metrics
-from orderflow.operators.quality import enrich_events, invalid_rows, valid_rows
+from orderflow.operators.quality import enrich_events, valid_rows
 from orderflow.rules import DEFAULT_RULES, RuleProfile
-from orderflow.schema import FACT_FIELDS, METRIC_LOG_FIELDS
+from orderflow.schema import METRIC_LOG_FIELDS
 from orderflow.sources.topic import decode_messages
-from orderflow.streaming.sinks import BatchSink, _fs, bind_checkpoint, write_batch
+from orderflow.streaming.event_sink import EventSink
+from orderflow.streaming.sinks import BatchSink, bind_checkpoint
 
 WATERMARK = "10 minutes"
 TRIGGER = {"processingTime": "15 seconds"}
@@ -32,18 +33,22 @@ BACKLOG_TRIGGER = {"availableNow": True}
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Where one streaming job writes: the three tables and the checkpoint base folder."""
+    """Where one streaming job writes: its tables and the checkpoint base folder.
 
-    facts: str
-    errors: str
-    metrics: str
+    What has no folder isn't computed: the events (both tables or neither) or
+    the metrics.  With ``late_drops`` the job also stores the events dropped
+    as late, and a report of each micro-batch.
+    """
+
+    facts: str | None
+    errors: str | None
+    metrics: str | None
     checkpoints: str
     late_drops: str | None = None
 
 
-def _start(df: DataFrame, sink: BatchSink, table: str, checkpoint: str, trigger: dict, name: str, mode: str = "append") -> StreamingQuery:
-    spark = df.sparkSession
-    bind_checkpoint(spark, table, checkpoint, sink.loader)
+def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], loader: str, tables: list[str], checkpoint: str, trigger: dict, name: str, mode: str = "append") -> StreamingQuery:
+    bind_checkpoint(df.sparkSession, tables, checkpoint, loader)
     return (
         df.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
@@ -64,7 +69,7 @@ def start_sales_stream(
     after_write: Callable[[DataFrame, int], None] | None = None,
     rebalance: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the fact, error and metrics queries over a stream of topic records.
+    """Start the event and metrics queries over a stream of topic records.
 
     ``trigger`` defaults to every 15 seconds; pass ``{"availableNow": True}``
     to process the backlog once and stop.  ``after_write`` runs after each
@@ -77,17 +82,15 @@ def start_sales_stream(
     if rebalance:
         records = records.repartition(rebalance)
     enriched = enrich_events(decode_messages(records), rules)
-    valid, invalid = valid_rows(enriched), invalid_rows(enriched)
-    metrics = minute_metrics(valid, distinct="approx", watermark=watermark)
     base = tables.checkpoints.rstrip("/")
-    queries = [
-        _start(valid, BatchSink(tables.facts, loader, FACT_FIELDS, after_write), tables.facts, f"{base}/fact_events", trigger, f"{loader}_facts"),
-        _start(invalid, BatchSink(tables.errors, loader, FACT_FIELDS, after_write), tables.errors, f"{base}/error_events", trigger, f"{loader}_errors"),
-        _start(metrics, BatchSink(tables.metrics, loader, METRIC_LOG_FIELDS), tables.metrics, f"{base}/metric_log", trigger, f"{loader}_metrics", "update"),
-    ]
-    if tables.late_drops:
-        tracker = LateDropSink(tables.late_drops, loader, _delay_micros(watermark))
-        queries.append(_start(valid, tracker, tables.late_drops, f"{base}/late_drops", trigger, f"{loader}_late_drops"))
+    queries = []
+    if tables.facts and tables.errors:
+        events = EventSink(tables.facts, tables.errors, loader, after_write, tables.late_drops, _delay_micros(watermark))
+        queries.append(_start(enriched, events, loader, events.tables, f"{base}/events", trigger, f"{loader}_events"))
+    if tables.metrics:
+        metrics = minute_metrics(valid_rows(enriched), distinct="approx", watermark=watermark)
+        sink = BatchSink(tables.metrics, loader, METRIC_LOG_FIELDS)
+        queries.append(_start(metrics, sink, loader, [tables.metrics], f"{base}/metric_log", trigger, f"{loader}_metrics", "update"))
     return queries
 
 
@@ -132,55 +135,6 @@ def _delay_micros(delay: str) -> int:
     return int(float(amount) * seconds * 1_000_000)
 
 
-class LateDropSink(BatchSink):
-    """Records the valid events the metrics stream drops as late.
-
-    Spark's watermark for micro-batch k is the newest event time of batches
-    before k minus the delay, and a row is dropped when its window has
-    ended by then (window end <= watermark).  This sink runs over the same
-    valid-event stream, keeps that watermark itself and writes the rows that
-    fall behind it.  The watermark is stored with each batch, so a restart
-    resumes from the last one.
-    """
-
-    def __init__(self, table_path: str, loader: str, delay_micros: int) -> None:
-        super().__init__(table_path, loader, FACT_FIELDS)
-        self.delay = delay_micros
-        self._advanced: dict[int, int] | None = None
-
-    def _state_path(self) -> str:
-        return f"{self.table_path.rstrip('/')}/_watermarks/loader={self.loader}"
-
-    def _watermark_before(self, spark: SparkSession, batch_id: int) -> int:
-        """The watermark in force for ``batch_id``.
-
-        After a (re)start the stored watermarks of earlier batches are reduced
-        to one value with an aggregate; batches of this run are kept in memory.
-        """
-        if self._advanced is None:
-            fs, p = _fs(spark, self._state_path())
-            base = 0
-            if fs.exists(p):
-                prior = spark.read.parquet(self._state_path()).filter(F.col("batch_id") < batch_id)
-                found = prior.agg(F.max("watermark_micros")).first()[0]
-                base = int(found) if found is not None else 0
-            self._advanced = {int(batch_id) - 1: base}
-        return max((w for b, w in self._advanced.items() if b < batch_id), default=0)
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        watermark = self._watermark_before(spark, batch_id)
-        window_end_us = (F.unix_micros("event_timestamp") - F.pmod(F.unix_micros("event_timestamp"), F.lit(60_000_000))) + 60_000_000
-        write_batch(batch_df.filter(window_end_us <= F.lit(watermark)), self.table_path, self.loader, batch_id, self.columns)
-        # A second pass over the batch costs less memory than holding it.
-        newest = batch_df.agg(F.max(F.unix_micros("event_timestamp"))).first()[0]
-        advanced = max(watermark, int(newest) - self.delay) if newest is not None else watermark
-        self._advanced[int(batch_id)] = advanced
-        spark.createDataFrame([(int(batch_id), advanced)], "batch_id long, watermark_micros long").write.mode("overwrite").parquet(
-            f"{self._state_path()}/batch={int(batch_id)}"
-        )
-
-
 def run_backlog(
     spark: SparkSession,
     records: DataFrame,

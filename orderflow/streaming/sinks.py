@@ -56,22 +56,27 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def bind_checkpoint(spark: SparkSession, table_path: str, checkpoint_path: str, loader: str) -> None:
-    """Tie (table, loader) to one checkpoint and the checkpoint to one table; refuse a mismatch."""
-    table_q, ckpt_q = _qualified(spark, table_path), _qualified(spark, checkpoint_path)
-    marker = f"{table_path.rstrip('/')}/{_BINDING.format(loader=loader)}"
+def bind_checkpoint(spark: SparkSession, tables: Sequence[str], checkpoint_path: str, loader: str) -> None:
+    """Tie each (table, loader) to one checkpoint and the checkpoint to these tables; refuse a mismatch."""
+    ckpt_q = _qualified(spark, checkpoint_path)
+    markers = {t: f"{t.rstrip('/')}/{_BINDING.format(loader=loader)}" for t in tables}
+    bound = {t: _read_text(spark, marker) for t, marker in markers.items()}
+    for table, checkpoint in bound.items():
+        if checkpoint is not None and checkpoint != ckpt_q:
+            raise RuntimeError(f"table {table} (loader {loader}) is bound to checkpoint {checkpoint}, not {ckpt_q}")
     owner = f"{checkpoint_path.rstrip('/')}/{_OWNER}"
-    bound, owned = _read_text(spark, marker), _read_text(spark, owner)
-    if bound is not None and bound != ckpt_q:
-        raise RuntimeError(f"table {table_q} (loader {loader}) is bound to checkpoint {bound}, not {ckpt_q}")
-    if owned is not None and owned != f"{table_q}|{loader}":
-        raise RuntimeError(f"checkpoint {ckpt_q} belongs to {owned}, not {table_q}|{loader}")
-    if bound is None:
-        _write_text(spark, marker, ckpt_q)
+    owned, owns = _read_text(spark, owner), "|".join([*(_qualified(spark, t) for t in tables), loader])
+    if owned is not None and owned != owns:
+        raise RuntimeError(f"checkpoint {ckpt_q} belongs to {owned}, not {owns}")
+    for table, marker in markers.items():
+        if bound[table] is None:
+            _write_text(spark, marker, ckpt_q)
     if owned is None:
-        _write_text(spark, owner, f"{table_q}|{loader}")
+        _write_text(spark, owner, owns)
 
 
+#: Files that a batch of metrics leaves for each date at most.
+METRIC_FILES = 4
 # The time column whose UTC date partitions each table kind.
 DATE_SOURCE = {"event_timestamp": "event_date", "window_start": "window_date"}
 
@@ -85,9 +90,10 @@ def write_batch(df: DataFrame, table_path: str, loader: str, batch_id: int, colu
     """Put the rows of one (loader, batch) in the table, in place of any the same batch left before.
 
     Rows are gathered by the UTC date of their event time (facts, errors) or
-    window start (metrics), so a batch leaves one file per date.  Adaptive
-    execution splits a large date over several tasks and files.  No rows
-    leave no folder.
+    window start (metrics), so a batch leaves few files per date: one, unless
+    adaptive execution splits a large date.  Stateful queries run without
+    it.  There a date's metrics, which are small beside the events, go to
+    ``METRIC_FILES`` files at most.  No rows leave no folder.
     """
     source = next(c for c in DATE_SOURCE if c in columns)
     date = DATE_SOURCE[source]
@@ -95,9 +101,13 @@ def write_batch(df: DataFrame, table_path: str, loader: str, batch_id: int, colu
         *[c for c in columns if c != "batch_id"],
         utc_date(F.col(source)).alias(date), F.lit(loader).alias("loader"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
     )
+    if source == "window_start":
+        spread = F.pmod(F.hash("window_start"), F.lit(METRIC_FILES))
+        placed = placed.repartition(date, spread)
+    else:
+        placed = placed.hint("rebalance", date)
     (
-        placed.hint("rebalance", date)
-        .write.partitionBy(date, "loader", "batch_id")
+        placed.write.partitionBy(date, "loader", "batch_id")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(table_path)

@@ -10,8 +10,9 @@ import pytest
 from orderflow.operators.metrics import latest_metrics
 from orderflow.schema import EVENT_FIELDS, FACT_FIELDS, MESSAGE_SCHEMA
 from orderflow.sources.topic import read_record_files_stream
+from orderflow.streaming.event_sink import read_batch_report
 from orderflow.streaming.pipeline import BACKLOG_TRIGGER, StreamTables, await_all, start_sales_stream
-from orderflow.streaming.sinks import compact_table, read_fact_table, read_metric_log, write_batch
+from orderflow.streaming.sinks import METRIC_FILES, compact_table, read_fact_table, read_metric_log, write_batch
 
 # Made-up event times, one landed file per micro-batch, all valid and in one group.
 BATCHES = [["12:00:10"], ["12:00:40"], ["12:30:00"], ["12:30:10"], ["12:00:50", "12:19:30", "12:20:05"]]
@@ -70,16 +71,20 @@ def test_updates_and_late_rows(spark, scratch):
     assert late == ["12:00:50", "12:19:30"]
     # Spark dropped exactly these rows: no 12:19 window exists and 12:00 stayed at 2.
     assert ("12:19", 1) not in latest
+    report = read_batch_report(spark, tables.late_drops).orderBy("batch_no").collect()
+    assert [(r.batch_no, r.input_rows, r.fact_rows, r.error_rows, r.late_rows, r.metric_rows) for r in report] == [
+        (0, 1, 1, 0, 0, 1), (1, 1, 1, 0, 0, 1), (2, 1, 1, 0, 0, 1), (3, 1, 1, 0, 0, 1), (4, 3, 3, 0, 2, 1)]
+    assert [_hm(r.watermark) for r in report] == ["00:00", "11:50", "11:50", "12:20", "12:20"]
     metrics_query = [q for q in queries if q.name.endswith("_metrics")][0]
     assert any(p["stateOperators"] and p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) > 0 for p in metrics_query.recentProgress)
 
 
 def test_restart_with_a_lost_commit_neither_loses_nor_doubles(spark, scratch):
     landing = f"{scratch}/landing"
-    tables = _tables(scratch, late=False)
+    tables = _tables(scratch)
     _land(spark, scratch, landing, BATCHES[:3], 0)
     _run(spark, landing, tables)
-    commits = sorted(glob.glob(f"{tables.checkpoints}/fact_events/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    commits = sorted(glob.glob(f"{tables.checkpoints}/events/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     # Lose the last commit (and its checksum sidecar), as a stop between write and commit would.
     os.remove(commits[-1])
     crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
@@ -89,6 +94,8 @@ def test_restart_with_a_lost_commit_neither_loses_nor_doubles(spark, scratch):
     _run(spark, landing, tables)
     facts = read_fact_table(spark, tables.facts).select(*FACT_FIELDS).collect()
     assert sorted(r["event_id"] for r in facts) == [f"EVT-{i}" for i in range(7)]
+    report = read_batch_report(spark, tables.late_drops).orderBy("batch_no").collect()
+    assert [(r.batch_no, r.input_rows, r.late_rows) for r in report] == [(0, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 3, 2)]
     per_batch = {}
     for r in facts:
         per_batch.setdefault(r["batch_id"], set()).add(r["event_id"])
@@ -134,6 +141,8 @@ def test_a_batch_leaves_one_file_per_date(spark, scratch):
     dates = facts.select("event_date").distinct().count()
     stored = spark.read.parquet(t.facts)
     assert len(files(stored)) == dates > 1
+    log = read_metric_log(spark, t.metrics, with_date=True)
+    assert len(files(spark.read.parquet(t.metrics))) <= METRIC_FILES * log.select("window_date").distinct().count()
     # Two further copies of the same rows, as later batches would leave them.
     for k in (1, 2):
         write_batch(facts, t.facts, "sales_stream", k, FACT_FIELDS)
