@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import insights as ins
-from orderflow.operators import marts, reports
+from orderflow.operators import marts, reach, reports
 from orderflow.operators.case_review import case_review
+from orderflow.operators.catch_up import missing_events, weekly_comparison
 from orderflow.operators.message_schema import message_schema_report as schema_report
-from orderflow.operators.metrics import latest_metrics, minute_metrics
+from orderflow.operators.metrics import DIMENSIONS, latest_metrics, minute_metrics
 from orderflow.operators.quality import (
     add_anomaly_flags,
     clean_events,
@@ -47,6 +48,7 @@ from orderflow.streaming.sinks import read_fact_table, read_metric_log
 INGEST_AT = "2026-03-09T01:00:00Z"
 AS_OF = "2026-03-02T00:00:00Z"
 GENERATED_AT = "2026-03-02T00:00:00Z"
+WEEK_END = "2026-03-09T00:00:00Z"
 SUMMARY_FROM = "2026-02-23T01:00:00Z"
 SUMMARY_TO = "2026-03-02T00:00:00Z"
 
@@ -367,6 +369,22 @@ def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_differences(valid_rows(events), _t(spark, data_dir, "metric_log"))
 
 
+def weekly_sales_comparison(spark: SparkSession, data_dir: str, as_of=WEEK_END) -> DataFrame:
+    """The last seven days' sales beside those of the seven before, over stored events and all that the tables lack."""
+    facts, errors = _t(spark, data_dir, "fact_events"), _t(spark, data_dir, "error_events")
+    missing = missing_events(decoded(spark, data_dir), jsonl_events(spark, data_dir), facts.unionByName(errors))
+    columns = ["event_timestamp", "order_amount", *DIMENSIONS]
+    valid = [valid_rows(events).select(*columns) for events in (rebuild_events(facts, errors), enrich_events(missing, DEFAULT_RULES, INGEST_AT))]
+    return weekly_comparison(valid[0].unionByName(valid[1]), as_of)
+
+
+def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per hour and day, from summaries per minute that are stored first."""
+    summaries = f"{work_dir(spark, 'customer_reach')}/minutes"
+    reach.minute_summaries(valid_events(spark, data_dir)).write.mode("append").parquet(summaries)
+    return reach.customer_reach(spark.read.parquet(summaries))
+
+
 def create_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the curated tables that are absent from the catalog, filled from the data folder; describes all four."""
     return create_filled_tables(spark, {n: _t(spark, data_dir, n) for n in ("fact_events", "error_events", "metric_log", "anomaly_insights")})
