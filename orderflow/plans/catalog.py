@@ -9,6 +9,8 @@ them), so SQL clients can query them by name; ``store_mart_views`` in
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.schema import FACT_SCHEMA, INSIGHT_SCHEMA, METRIC_LOG_SCHEMA
+from orderflow.streaming.sinks import _fs, _read_text, _write_text
 
 NAMESPACES = ("raw", "curated", "marts")
 
@@ -89,17 +92,45 @@ def create_filled_tables(spark: SparkSession, rows: dict[str, DataFrame]) -> Dat
     return out.select("table_name", "ordinal", "column_name", "data_type", "row_count")
 
 
+def _point_to(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
+def _intentions(spark: SparkSession, tables: list[str]) -> str:
+    """The folder that records where the tables were meant to point, one file for each joint change."""
+    home = spark.catalog.getDatabase(tables[0].split(".")[0]).locationUri
+    return f"{home.rstrip('/')}/_replaced/{'+'.join(sorted(tables))}"
+
+
 def replace_rows(spark: SparkSession, rows: dict[str, DataFrame]) -> None:
     """Give catalog tables new rows, which may be computed from the old ones.
 
     All rows are written to new folders first; only then do the tables point
-    to them.  If the job fails before that, every table is as it was.  The old
-    folders stay.  For tables without partitions.
+    to them.  If the job fails before that, every table is as it was.  If it
+    fails when some tables are changed, :func:`finish_replacement` changes
+    the rest; call it before reading them for the next change.  The old folders
+    stay.  For tables without partitions.
     """
     folders = {table: _write_new(new, table) for table, new in rows.items()}
+    _write_text(spark, f"{_intentions(spark, list(rows))}/{time.time_ns():020d}", json.dumps(folders))
     for table, folder in folders.items():
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(table)
+        _point_to(spark, table, folder)
+
+
+def finish_replacement(spark: SparkSession, tables: list[str]) -> None:
+    """Complete the tables' last joint change if it stopped half-way; else change nothing."""
+    fs, path = _fs(spark, _intentions(spark, tables))
+    if not fs.exists(path):
+        return
+    last = max(s.getPath().toString() for s in fs.listStatus(path))
+    folders = json.loads(_read_text(spark, last))
+    name = lambda location: location.rstrip("/").rsplit("/", 1)[-1]
+    located = {t: name(spark.sql(f"DESCRIBE TABLE EXTENDED {t}").filter("col_name = 'Location'").first().data_type) for t in folders}
+    waiting = [t for t, folder in folders.items() if located[t] != name(folder)]
+    if len(waiting) < len(folders):
+        for table in waiting:
+            _point_to(spark, table, folders[table])
 
 
 def refresh_partitions(spark: SparkSession, tables: list[str]) -> None:

@@ -1,6 +1,6 @@
 """The incremental insight job and its variants.
 
-The stored insight table is a Parquet folder that runs append to.  A run
+The stored insight table (:mod:`orderflow.plans.insight_table`) is a Parquet folder that runs append to.  A run
 works out the rows to add as one distributed plan over the feed and the
 stored table, cuts that plan's lineage in the checkpoint folder (so the
 append cannot re-evaluate the anti join against the table it is changing),
@@ -16,7 +16,7 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,8 @@ from orderflow.operators.insights import (
     unexplained_anomalies,
     without_insight,
 )
-from orderflow.schema import FEED_FIELDS, INSIGHT_FIELDS, INSIGHT_SCHEMA
+from orderflow.plans.insight_table import read_insights, write_insights
+from orderflow.schema import FEED_FIELDS, INSIGHT_SCHEMA
 from orderflow.storage import cut_lineage, work_dir
 
 log = logging.getLogger(__name__)
@@ -44,10 +45,6 @@ class RunReport:
     rows: DataFrame
 
 
-def read_insights(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INSIGHT_SCHEMA).parquet(path).select(*INSIGHT_FIELDS)
-
-
 def append_insights(rows: DataFrame, path: str) -> int:
     """Append already materialised insight rows; returns how many were written.
 
@@ -56,7 +53,7 @@ def append_insights(rows: DataFrame, path: str) -> int:
     """
     n = rows.count()
     if n:
-        rows.select(*INSIGHT_FIELDS).write.mode("append").parquet(path)
+        write_insights(rows, path)
     return n
 
 
@@ -73,7 +70,7 @@ def insert_new_insights(
     never changed.  Rerunning with the same rows appends nothing.  Text is
     built only for the rows that get stored.
     """
-    fresh = without_insight(feed, read_insights(feed.sparkSession, table_path))
+    fresh = without_insight(feed, read_insights(feed.sparkSession, table_path, feed))
     staged = cut_lineage(build_insights(fresh, generated_at, explainer, model_provider))
     append_insights(staged, table_path)
     return staged
@@ -93,8 +90,7 @@ def run_insight_job(
     (a NULL order, for one) still use up the limit.  Among fetched rows that
     share an id the first in fetch order is stored.
     """
-    spark = feed.sparkSession
-    stored = read_insights(spark, table_path)
+    stored = read_insights(feed.sparkSession, table_path, feed)
     fetched_rows = cut_lineage(newest(unexplained_anomalies(feed, stored), limit))
     fetched = fetched_rows.count()
     staged = insert_new_insights(fetched_rows, table_path, generated_at, explainer, model_provider)

@@ -1,6 +1,7 @@
 """Insight runs against a writable copy of the stored insight table."""
 
 import hashlib
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from orderflow.operators.insights import build_insights, feed_order, without_insight
 from orderflow.plans import jobs
-from orderflow.plans.insight_job import drain_backlog, insert_new_insights, read_insights, run_insight_job
+from orderflow.plans.insight_job import drain_backlog, insert_new_insights, run_insight_job
+from orderflow.plans.insight_table import read_insights, write_bucketed
 
 FOLDER = "sf0.01"
 GENERATED_AT = "2026-03-02T00:00:00Z"
@@ -151,6 +153,24 @@ def test_refresher_explains_each_batch_once(spark, scratch):
     assert stored.count() == len(_stored()) + reports[0].written
 
 
+def test_a_small_run_reads_only_its_buckets(spark, scratch):
+    plain, bucketed = _copy(spark, scratch), f"{scratch}/bucketed"
+    write_bucketed(spark.read.parquet(plain), bucketed)
+    assert sorted(read_insights(spark, bucketed).collect()) == sorted(read_insights(spark, plain).collect())
+    feed = jobs.feed(spark, data_dir(FOLDER))
+    few = spark.createDataFrame(feed.orderBy(*feed_order()).limit(5).collect(), feed.schema)
+    folders = lambda rows: {os.path.basename(os.path.dirname(f[0])) for f in rows.select("_metadata.file_path").distinct().collect()}
+    read = read_insights(spark, bucketed, few)
+    plan = read._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PartitionFilters: [order_bucket" in plan or "PartitionFilters: [isnotnull(order_bucket" in plan
+    assert read.count() < 0.2 * read_insights(spark, plain).count() and len(folders(spark.read.parquet(bucketed))) > 20
+    # Small and large runs store the same in both layouts, and a rerun stores nothing.
+    for rows in (few, feed):
+        a, b = (run_insight_job(rows, t, None, GENERATED_AT) for t in (plain, bucketed))
+        assert (a.fetched, a.written) == (b.fetched, b.written) and sorted(a.rows.collect()) == sorted(b.rows.collect())
+    assert insert_new_insights(feed, bucketed, GENERATED_AT).count() == 0
+
+
 def test_text_is_built_after_stored_ids_are_dropped(spark):
     d = data_dir(FOLDER)
     built = build_insights(without_insight(jobs.feed(spark, d), read_insights(spark, f"{d}/anomaly_insights.parquet")), GENERATED_AT)

@@ -10,7 +10,7 @@ from orderflow.operators.case_review import case_review
 from orderflow.operators.metrics import minute_metrics
 from orderflow.operators.quality import valid_rows
 from orderflow.operators.repair import metric_differences, rebuild_events, recovered_events
-from orderflow.plans import jobs
+from orderflow.plans import catalog, jobs
 from orderflow.plans.catalog import create_filled_tables, replace_rows
 from orderflow.plans.repair_job import rebuild_stored_events, recover_rejected
 from orderflow.schema import FACT_SCHEMA, INSIGHT_SCHEMA, MESSAGE_SCHEMA, METRIC_LOG_SCHEMA
@@ -117,6 +117,22 @@ def test_a_rebuild_replaces_both_tables_or_none(spark, scratch):
     assert [r.event_id for r in spark.table(errors).collect()] == ["B"]
 
 
+def test_a_change_that_stops_half_way_is_completed(spark, scratch, monkeypatch):
+    stored = [read_table(spark, data_dir("odd"), n) for n in ("fact_events", "error_events")]
+    wanted = _bag(rebuild_stored_events(spark, *_store(spark, scratch, *stored)))
+    tables, changed, point = _store(spark, scratch, *stored), [], catalog._point_to
+
+    def stop_at_the_second(*change):
+        if changed:
+            raise RuntimeError("stopped")
+        changed.append(point(*change))
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(catalog, "_point_to", stop_at_the_second)
+        rebuild_stored_events(spark, *tables)
+    assert _bag(rebuild_stored_events(spark, *tables)) == wanted
+
+
 def test_curated_tables_are_filled_once(spark):
     name = f"made_{uuid.uuid4().hex[:8]}"
     rows = _rows(spark, FACT_SCHEMA, GOOD, GOOD)
