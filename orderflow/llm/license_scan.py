@@ -2,7 +2,8 @@
 
 Notices are compared with templates by the cosine of their TF-IDF vectors.
 A notice is a line, or a sentence or title that may run over several lines,
-so the width to which a header is wrapped doesn't matter.
+so the width to which a header is wrapped doesn't matter.  An SPDX identifier
+names the licence itself and needs no comparison.
 A file without a recognised notice takes the licence of the nearest ancestor
 directory in which a licence file names one.
 """
@@ -39,6 +40,7 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", _gnu("program", _GPL, "3")),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GPL v2"), ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPL v3"), ("GPL-3.0", "GPLv3"),
     ("LGPL-2.0", _gnu("library", "Library General Public License", "2")),
     ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
     ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
@@ -61,7 +63,12 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
 )
 #: Text with one of these words may be a notice.  The words may stand on two lines, with a comment's marks between them.
-CUES = r"(?i)licen[sc]e|copyright|permission\W+is\W+hereby|redistribution\W+and\W+use|free\W+software"
+CUES = r"(?i)licen[sc]e|copyright|permission\W+is\W+hereby|redistribution\W+and\W+use|free\W+software|\bgpl\s?v?[0-9]"
+#: An identifier or expression of identifiers, and endings that leave the licence the same.
+SPDX = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9(][A-Za-z0-9.+() -]*[A-Za-z0-9.+)])"
+SPDX_ENDING = r"(-only|-or-later|\+)$"
+#: Two BSD licences begin alike.  The one of three clauses goes on after the second with the third.
+BSD_SECOND, BSD_THIRD = r"(?i)redistributions\W+in\W+binary\W+form", r"(?i)neither\W+the\W+name"
 #: No sentence runs over a line without a letter or digit, or one that names a copyright's holder.
 BREAK = r"(?i)^[^\p{L}\p{N}]*($|spdx-|\(c\)|\u00a9|copyright\b.*(\(c\)|\u00a9|[12][0-9]{3}))"
 #: Where one sentence ends and the next begins, or a list.
@@ -133,13 +140,20 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", **op
 
     ``how`` is ``notice`` (the file's best notice), ``inherited`` (the nearest
     ancestor directory's licence file; ``from_path`` names it) or ``none``.
+    An SPDX identifier counts before all other notices, with cosine 1.
     Equal cosines go to the earlier line, equal directories to the first file
     name.  Null and empty texts have no notice.  Rows that share a path are one file.
     """
     named = files.filter(F.col(path).isNotNull()).select(F.col(path).alias("file"), F.col(text).alias("words"))
-    own = cut_lineage(notice_matches(named, "file", "words", **options).groupBy("file")
-                      .agg(F.max(F.struct("cosine", (-F.col("line")).alias("early"), (-F.col("part")).alias("first"), "licence")).alias("best"))
-                      .select("file", "best.licence", "best.cosine"))
+    said = F.regexp_extract("words", SPDX, 1)
+    identified = named.filter(F.col("words").rlike(SPDX)).select(
+        "file", F.lit(-1).alias("line"), F.lit(0).alias("part"), F.regexp_replace(said, SPDX_ENDING, "").alias("licence"), F.lit(2.0).alias("cosine"))
+    short_bsd = named.filter(F.col("words").rlike(BSD_SECOND) & ~F.col("words").rlike(BSD_THIRD)).select("file", F.lit(True).alias("two")).distinct()
+    best = F.max(F.struct("cosine", (-F.col("line")).alias("early"), (-F.col("part")).alias("first"), "licence")).alias("best")
+    own = cut_lineage(notice_matches(named, "file", "words", **options).union(identified).groupBy("file").agg(best)
+                      .join(short_bsd, "file", "left")
+                      .select("file", F.when(F.col("two") & (F.col("best.licence") == "BSD-3-Clause"), "BSD-2-Clause").otherwise(F.col("best.licence")).alias("licence"),
+                              F.least("best.cosine", F.lit(1.0)).alias("cosine")))
     folder = F.regexp_replace("file", "/?[^/]*$", "")
     speaking = (own.filter(F.col("file").rlike(LICENCE_FILE)).withColumn("folder", folder)
                 .groupBy("folder").agg(F.min(F.struct("file", "licence", "cosine")).alias("given")))

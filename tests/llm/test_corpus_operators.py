@@ -267,6 +267,17 @@ def test_licences_are_inherited(spark):
                    "z/x.py": (None, "none"), "z/COPYING": (None, "none"), "a/w.py": ("MIT", "inherited")}
 
 
+def test_short_notices_and_identifiers(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    texts = {"MIT": "# SPDX-License-Identifier: MIT\nx = 1", "GPL-2.0": "/* SPDX-License-Identifier: GPL-2.0-or-later */", "MIT OR Apache-2.0": "// SPDX-License-Identifier: MIT OR Apache-2.0",
+             "GPL-3.0": "GPL v3", "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + "3. Neither the name of the holder may be used to endorse products.",
+             "Apache-2.0": "Released under the MIT License\nSPDX-License-Identifier: Apache-2.0"}
+    rows = [(f"{k}/a.c", text) for k, text in enumerate(texts.values())]
+    got = {r.path: r.licence for r in license_scan.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {f"{k}/a.c": name for k, name in enumerate(texts)}
+
+
 @pytest.mark.parametrize("width", [40, 60, 76])
 def test_wrapped_headers_are_named(spark, width):
     gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} General Public License as published by the "
