@@ -25,6 +25,8 @@ from orderflow.storage import cut_lineage
 
 #: Residual of a component, and smallest deviation that counts as one, both relative to the largest deviation.
 TOLERANCE, NO_VARIANCE = 1e-14, 1e-9
+#: Bytes of vectors that one task multiplies in a pass, about; there are many passes, so tasks shouldn't be tiny.
+TASK_BYTES = 16 << 20
 #: Grid values from this size on can't be summed exactly.
 LARGEST = 2**40
 
@@ -37,8 +39,8 @@ class Centred:
     """The distinct grid vectors ``x`` (packed 64-bit integers), seen from their exact mean."""
 
     def __init__(self, rows: DataFrame, width: int):
-        self.rows, self.width = rows, width
-        self.n = rows.count()
+        self.n, self.width = rows.count(), width
+        self.rows = rows.coalesce(max(1, -(-self.n * width * 8 // TASK_BYTES)))
         self.base = np.zeros(width, np.int64)
         self.rest = np.zeros(width)
         sums = self.summed(lambda x: x, width, exact=True)
