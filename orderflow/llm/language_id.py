@@ -28,7 +28,7 @@ SAMPLE_TEXTS = 1000
 ROUNDS = 3
 #: Longest piece used, in characters; characters and letters of distinct words scored at once; distinct words whose scores a task keeps.
 LONGEST = 12
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 SLICE_LETTERS = 500_000
 KEPT_WORDS = 250_000
 #: Probability of a letter that no piece covers.
