@@ -65,8 +65,9 @@ def event_struct(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     # The member after the text is read only if the text is one whole value.
     both = T.StructType([T.StructField("_text", schema), T.StructField("_after", T.IntegerType())])
     wrapped = F.from_json(F.concat(F.lit('{"_text":'), text, F.lit(',"_after":1}')), both, _JSON_OPTIONS)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType([T.StructField("_", T.StringType())])), _JSON_OPTIONS)
-    sound = ~text.rlike(r'\}\s*,\s*"') | (F.coalesce(F.size(items), F.lit(0)) == 1)
+    # The function that counts items knows no NaN or Infinity.
+    items = F.json_array_length(F.concat(F.lit("["), F.regexp_replace(text, r"(?<=[:\s])[+-]?(?:NaN|INF|Infinity)(?=\s*[,}])", "0"), F.lit("]")))
+    sound = ~text.rlike(r'\}\s*,\s*"') | (F.coalesce(items, F.lit(0)) == 1)
     return F.transform(F.array(wrapped), lambda w: F.when((w["_after"] == 1) & sound, w["_text"]))[0]
 
 
@@ -82,10 +83,10 @@ def _named_event_columns() -> list[Column]:
 
 def _number_as_written(value: Column, raw: Column, name: str) -> Column:
     """The digits of a number in a text field; a text that only looks like a number stays as it is."""
-    number = F.from_json(raw, T.StructType([T.StructField(name, T.DoubleType())]), _JSON_OPTIONS)[name]
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{name}", "variant"))
     # Nested members may have the same name, but hardly the same value.
-    written = F.filter(F.regexp_extract_all(raw, F.lit(_number_of(name)), F.lit(1)), lambda digits: digits.cast("double") == number)
-    return F.coalesce(F.try_element_at(written, F.lit(-1)), value)
+    written = F.filter(F.regexp_extract_all(raw, F.lit(_number_of(name)), F.lit(1)), lambda digits: digits.try_cast("double") == value.try_cast("double"))
+    return F.when(kind == "STRING", value).otherwise(F.coalesce(F.try_element_at(written, F.lit(-1)), value))
 
 
 def _guarded_fields(parsed: Column, raw: Column) -> list[Column]:
