@@ -18,22 +18,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderflow.operators.insights import (
     MODEL_PROVIDER,
     Explainer,
     build_insights,
-    first_per_insight,
-    insight_id,
     newest,
     template_explainer,
     unexplained_anomalies,
     without_insight,
 )
 from orderflow.plans.insight_table import read_insights, write_insights
-from orderflow.schema import FEED_FIELDS, INSIGHT_SCHEMA
-from orderflow.storage import cut_lineage, work_dir
+from orderflow.schema import FEED_FIELDS
+from orderflow.storage import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -99,67 +96,6 @@ def run_insight_job(
     return RunReport(fetched=fetched, written=written, rows=staged)
 
 
-def drain_backlog(
-    feed: DataFrame,
-    table_path: str,
-    limit: int = 100,
-    start: dt.datetime | str = "2026-03-02T00:00:00Z",
-    explainer: Explainer = template_explainer,
-) -> DataFrame:
-    """Run the insight job until a run stores nothing; returns every stored row with its ``run_no``.
-
-    Run k uses ``generated_at = start + (k - 1) seconds`` and sees the table
-    as run k - 1 left it, exactly as calling :func:`run_insight_job` in a
-    loop would.  The work is arranged so a run does not re-read the feed or
-    the growing insight table: the feed rows unexplained at the start are
-    materialised once, each with its insight id and whether that id was
-    already stored; a small work table collects the orders and ids the
-    drain itself appends.  A run is then one scan of the candidates, an anti
-    join with the work table, a top-``limit`` and one append.
-    """
-    spark = feed.sparkSession
-    base = start if isinstance(start, dt.datetime) else dt.datetime.fromisoformat(start.replace("Z", "+00:00"))
-    stored = read_insights(spark, table_path)
-    stored_ids = stored.select(F.col("insight_id").alias("_id")).distinct().withColumn("_stored", F.lit(True))
-    candidates = cut_lineage(
-        unexplained_anomalies(feed, stored)
-        .withColumn("_id", insight_id())
-        .join(stored_ids, "_id", "left")
-        .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
-    )
-    appended_path = work_dir(spark, "drain_appended")
-    outputs = []
-    k = 0
-    while True:
-        k += 1
-        remaining = candidates
-        if outputs:
-            done = spark.read.parquet(appended_path)
-            # A stored id isn't written again, but its rows without an order still use up the limit.
-            written_ids = done.select(F.col("insight_id").alias("_id")).distinct().withColumn("_written", F.lit(True))
-            remaining = (
-                remaining.join(done.select("order_id").distinct(), "order_id", "left_anti")
-                .join(written_ids, "_id", "left")
-                .withColumn("_stored", F.col("_stored") | F.coalesce(F.col("_written"), F.lit(False)))
-                .drop("_written")
-            )
-        fetched = newest(remaining, limit)
-        fresh = fetched.filter(~F.col("_stored")).select(*FEED_FIELDS)
-        generated_at = base + dt.timedelta(seconds=k - 1)
-        staged = cut_lineage(build_insights(first_per_insight(fresh), generated_at, explainer))
-        written = append_insights(staged, table_path)
-        if written == 0:
-            break
-        staged.select("insight_id", "order_id").write.mode("append").parquet(appended_path)
-        outputs.append(staged.withColumn("run_no", F.lit(k).cast("int")))
-    if not outputs:
-        return spark.createDataFrame([], T.StructType(INSIGHT_SCHEMA.fields + [T.StructField("run_no", T.IntegerType())]))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
-
-
 def batch_feed(batch: DataFrame) -> DataFrame:
     """The anomaly-feed rows of one fact or error micro-batch: anomalous valid rows and every invalid row."""
     return batch.filter(F.col("is_anomaly") | (F.col("quality_status") == "invalid")).select(*FEED_FIELDS)
@@ -192,6 +128,6 @@ def insight_refresher(
 
 
 __all__ = [
-    "RunReport", "append_insights", "batch_feed", "drain_backlog", "insert_new_insights", "insight_refresher",
+    "RunReport", "append_insights", "batch_feed", "insert_new_insights", "insight_refresher",
     "read_insights", "run_insight_job",
 ]

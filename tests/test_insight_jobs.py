@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from orderflow.operators.insights import build_insights, feed_order, without_insight
 from orderflow.plans import jobs
-from orderflow.plans.insight_job import drain_backlog, insert_new_insights, run_insight_job
+from orderflow.plans.backlog_drain import drain_backlog
+from orderflow.plans.insight_job import insert_new_insights, run_insight_job
 from orderflow.plans.insight_table import read_insights, write_bucketed
 
 FOLDER = "sf0.01"
