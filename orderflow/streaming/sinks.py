@@ -146,17 +146,17 @@ def _read(spark: SparkSession, table_path: str, folders: str, schema: T.StructTy
     return spark.read.schema(full).option("basePath", table_path).parquet(folders)
 
 
-def read_batched_table(spark: SparkSession, path: str, schema: T.StructType, date_column: str, with_date: bool = False) -> DataFrame:
+def read_batched_table(spark: SparkSession, path: str, schema: T.StructType, date_column: str, with_date: bool = False, with_loader: bool = False) -> DataFrame:
     """Read a date/loader/batch partitioned table with an explicit schema (so ``batch_id`` is bigint).
 
-    ``with_date`` keeps the date partition column, so filters on it prune
-    folders.  A table no batch has been written to yet reads as empty.
+    ``with_date`` and ``with_loader`` keep these partition columns, so filters
+    on them prune folders.  A table no batch has been written to yet reads as empty.
     """
+    kept = [*([T.StructField(date_column, T.DateType())] if with_date else []), *([T.StructField("loader", T.StringType())] if with_loader else [])]
     fs, p = _fs(spark, path)
     if not fs.exists(p) or not [s for s in fs.listStatus(p) if s.getPath().getName().startswith(f"{date_column}=")]:
-        empty = T.StructType(schema.fields + ([T.StructField(date_column, T.DateType())] if with_date else []))
-        return spark.createDataFrame([], empty)
-    return _read(spark, path, path, schema, date_column).select(*schema.fieldNames(), *([date_column] if with_date else []))
+        return spark.createDataFrame([], T.StructType(schema.fields + kept))
+    return _read(spark, path, path, schema, date_column).select(*schema.fieldNames(), *[f.name for f in kept])
 
 
 def read_fact_batch(spark: SparkSession, path: str, loader: str, batch_id: int) -> DataFrame | None:
@@ -172,8 +172,8 @@ def read_fact_table(spark: SparkSession, path: str, with_date: bool = False) ->
     return read_batched_table(spark, path, FACT_SCHEMA, "event_date", with_date)
 
 
-def read_metric_log(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
-    return read_batched_table(spark, path, METRIC_LOG_SCHEMA, "window_date", with_date)
+def read_metric_log(spark: SparkSession, path: str, with_date: bool = False, with_loader: bool = False) -> DataFrame:
+    return read_batched_table(spark, path, METRIC_LOG_SCHEMA, "window_date", with_date, with_loader)
 
 
 def compact_table(table: DataFrame, target: str, date_column: str) -> None:
