@@ -8,10 +8,10 @@ hundredths of their union.  The join runs in four steps:
    the smallest document id among them becomes the centre of a group.  N-grams
    of passages that very many documents hold are left out of the parts, so
    such a passage alone makes no documents meet.
-2. Each group is compared within itself.  Its token-group matrix holds which
-   documents have which n-grams.  A document whose n-grams the others hold too
-   few of is passed over; for the rest the group is opened, and the overlap
-   with each member counted.
+2. For each group the union of its documents' n-grams is made, as short tokens.
+   It bounds how many of a document's n-grams the others can hold.  Documents
+   with too few leave the group, and a group is opened only if any are left:
+   its texts are fetched, and the overlap of its documents counted exactly.
 3. Groups too large for one task are compared in chunks, each with the centre.
    That links most near copies.  Only documents still apart from the centre
    are then compared with the other chunks.
@@ -41,6 +41,8 @@ GROUP_SHINGLES = 250_000
 COMMON, MOST_COMMON = 1000, 1_000_000
 #: Further cuts for sets with many empty parts.
 CUTS = 12
+#: Copies of each large group's row in joins by centre, as one group may hold a third of all documents.
+SALTS = 64
 #: Bytes shuffled of each hash; sets that meet by a rare collision are only compared in vain.
 HASH_BYTES = 6
 #: Growth of set sizes within one size class.
@@ -236,8 +238,47 @@ def _links_within(matrix: GroupMatrix, queries: np.ndarray) -> Iterator[tuple[in
                         yield k, near
 
 
+def qualifying(tokens: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of a group's sets can link with another of them, by the union of their short tokens.
+
+    A token that no other set has stands for an n-gram that no other has.
+    Unlike n-grams may share a token, so the bound errs only by keeping sets.
+    """
+    sizes = np.array([len(t) for t in tokens])
+    flat = np.concatenate(tokens)
+    held = np.bincount(flat, minlength=1 << 16)
+    shared = np.add.reduceat(held[flat] > 1, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * shared >= percent * sizes
+
+
+def groups_to_open(named: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of ``placed`` (doc, centre, chunk, asks) whose documents can link within their group."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [own.astype(np.uint16).tobytes() for own in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc", "tokens"])
+
+    def choose(table: pa.Table) -> pa.Table:
+        tokens = [np.frombuffer(t.as_buffer(), np.uint16) for t in table.column("tokens")]
+        return table.drop_columns("tokens").filter(pa.array(qualifying(tokens, percent)))
+
+    texts = split_by_ids(named, "doc", placed.select("doc").distinct(), "doc")[0]
+    tokens = texts.select("doc", "words").mapInArrow(shorten, "doc long, tokens binary").filter("length(tokens) > 0")
+    return (placed.join(tokens, "doc").select("doc", "centre", "chunk", "asks", "tokens")
+            .groupBy("centre", "chunk").applyInArrow(choose, "doc long, centre long, chunk string, asks boolean"))
+
+
+def _with_group(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Left join by centre with columns of large groups, of which there are few; no centre's rows meet in one task."""
+    copies = large.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    salt = F.pmod(F.xxhash64("doc", F.lit(2)), F.lit(SALTS))
+    return members.withColumn("salt", salt).join(copies, ["centre", "salt"], "left").drop("salt")
+
+
 def _group_links(named: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) within each group of ``placed`` (doc, centre, chunk, asks), from the documents that ask."""
+    placed = cut_lineage(groups_to_open(named, placed, width, percent).distinct())
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
@@ -282,9 +323,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     met = found.filter("n is null").select("doc", F.col("other").alias("centre")).distinct()
     sizes = rows.select("doc", "n").distinct()
     members = met.join(sizes, "doc")
-    chunks = members.groupBy("centre").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("chunks"))
+    chunks = members.groupBy("centre").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("chunks")).filter("chunks > 1")
+    members = _with_group(members, chunks).withColumn("chunks", F.coalesce("chunks", F.lit(1).cast("long")))
     part = F.pmod(F.xxhash64("doc", F.lit(1)), "chunks")
-    members = cut_lineage(members.join(chunks, "centre").select("doc", "centre", part.alias("part"), "chunks"))
+    members = cut_lineage(members.select("doc", "centre", part.alias("part"), "chunks"))
     # A large group is compared in chunks, each with the group's centre.
     centres = members.select(F.col("centre").alias("doc"), "centre", "part").distinct()
     placed = members.select("doc", "centre", "part").union(centres).select("doc", "centre", F.col("part").cast("string").alias("chunk"), F.lit(True).alias("asks"))
@@ -295,7 +337,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     if not large.isEmpty():
         near = components(links, "a", "b")
         own, mid = near.select(F.col("node").alias("doc"), F.col("component").alias("of_doc")), near.select(F.col("node").alias("centre"), F.col("component").alias("of_centre"))
-        apart = cut_lineage(large.join(own, "doc", "left").join(mid, "centre", "left")
+        mid = mid.join(large.select("centre").distinct(), "centre")
+        apart = cut_lineage(_with_group(large.join(own, "doc", "left"), mid)
                             .filter("coalesce(of_doc, doc) <> coalesce(of_centre, centre)").select("doc", "centre", "part", "chunks"))
         if not apart.isEmpty():
             blocks = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)

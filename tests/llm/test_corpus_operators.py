@@ -338,3 +338,25 @@ def test_few_vectors_are_all_compared(spark, n):
 def test_vocabulary_has_pieces_of_letters_only():
     pieces = language_id.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert "▁the" in pieces and not any(re.search(r"[\d_]|[A-Z]", p) for p in pieces)
+
+
+def test_only_groups_that_can_link_are_opened(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    # Group 1: near copies and a text with half of their words.  Group 3: two texts that share one passage.
+    texts = {1: words("a", 60), 2: [*words("a", 58), "x"], 5: words("a", 30) + words("b", 40), 3: words("c", 20) + words("d", 50), 4: words("c", 20) + words("e", 50)}
+    named = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc long, words string")
+    placed = spark.createDataFrame([(k, 3 if k in (3, 4) else 1, "0", True) for k in texts], "doc long, centre long, chunk string, asks boolean")
+    opened = ngram_join.groups_to_open(named, placed, 5, 80).collect()
+    assert sorted((r.centre, r.doc) for r in opened) == [(1, 1), (1, 2)]
+    groups = {r.doc_id: r.component_id for r in ngram_join.similar_groups(named.withColumnsRenamed({"doc": "doc_id", "words": "text"})).collect()}
+    assert groups == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_union_bound_keeps_every_link(seed):
+    rng = np.random.default_rng(seed)
+    base = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((rng.choice(base, rng.integers(5, 390), replace=False), rng.integers(0, 1 << 63, rng.integers(1, 60), dtype=np.uint64)))) for _ in range(9)]
+    linked = [any(100 * len(np.intersect1d(a, b)) >= 60 * len(np.union1d(a, b)) for b in sets if b is not a) for a in sets]
+    kept = ngram_join.qualifying([s.astype(np.uint16) for s in sets], 60)
+    assert all(k or not one for k, one in zip(kept, linked, strict=True))
