@@ -63,8 +63,10 @@ class EventSink:
         started = time.monotonic()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.sinks[VALID](valid_rows(batch), batch_id)
-            self.sinks[INVALID](invalid_rows(batch), batch_id)
+            # This pass decodes the batch; the counts tell how far to spread the writes.
+            rows = dict(batch.groupBy("quality_status").count().collect())
+            self.sinks[VALID](valid_rows(batch), batch_id, rows.get(VALID, 0))
+            self.sinks[INVALID](invalid_rows(batch), batch_id, rows.get(INVALID, 0))
             if self.late_drops:
                 self._report(batch, int(batch_id), started)
         finally:

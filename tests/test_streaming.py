@@ -6,9 +6,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.operators.metrics import latest_metrics
-from orderflow.schema import EVENT_FIELDS, FACT_FIELDS, MESSAGE_SCHEMA
+from orderflow.schema import EVENT_FIELDS, FACT_FIELDS, FACT_SCHEMA, MESSAGE_SCHEMA
 from orderflow.sources.topic import read_record_files_stream
 from orderflow.streaming.event_sink import read_batch_report
 from orderflow.streaming.pipeline import BACKLOG_TRIGGER, StreamTables, await_all, start_sales_stream
@@ -154,6 +155,19 @@ def test_a_batch_leaves_one_file_per_date(spark, scratch):
     assert sorted(compacted.groupBy("batch_id").count().collect()) == sorted(whole.groupBy("batch_id").count().collect())
 
 
+def test_several_tasks_write_a_large_batch_of_one_date(spark, scratch):
+    n = 120_000
+    texts = {"event_id", "order_id", "customer_id"}
+    events = spark.range(n).select(*[
+        F.sha2(F.concat(F.lit(f.name), F.col("id")), 256).alias(f.name) if f.name in texts
+        else F.lit(dt.datetime(2026, 5, 17, 12)).alias(f.name) if f.name == "event_timestamp"
+        else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+    write_batch(events, f"{scratch}/facts", "sales_stream", 0, FACT_FIELDS, n)
+    stored = read_fact_table(spark, f"{scratch}/facts")
+    assert stored.select("event_id").distinct().count() == stored.count() == n
+    assert len(glob.glob(f"{scratch}/facts/event_date=2026-05-17/loader=sales_stream/batch_id=0/*.parquet")) > 1
+
+
 def test_trailing_hour_reads_prune_date_folders(spark):
     from conftest import data_dir
     from orderflow.operators import marts
