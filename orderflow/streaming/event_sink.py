@@ -90,12 +90,12 @@ class EventSink:
         minute = at - F.pmod(at, F.lit(_MINUTE))
         valid = F.col("quality_status") == VALID
         late = valid & F.coalesce(minute + _MINUTE <= watermark, F.lit(False))
-        write_batch(batch.filter(late), self.late_drops, self.loader, batch_id, FACT_FIELDS)
         figures = batch.agg(
             F.min("kafka_timestamp").alias("first_arrival"), F.max("kafka_timestamp").alias("last_arrival"), F.count(F.lit(1)).alias("input_rows"),
             F.count_if(valid).alias("fact_rows"), F.count_if(~valid).alias("error_rows"), F.count_if(late).alias("late_rows"),
             F.count_distinct(F.when(valid & ~late & at.isNotNull(), F.struct(minute.alias("minute"), *DIMENSIONS))).alias("metric_rows"),
             F.max(F.when(valid, at)).alias("newest")).first()
+        write_batch(batch.filter(late), self.late_drops, self.loader, batch_id, FACT_FIELDS, figures.late_rows)
         if figures.newest is not None:
             self._newest[batch_id] = figures.newest
         stored = spark.createDataFrame([figures], "first_arrival timestamp, last_arrival timestamp, input_rows long, fact_rows long, error_rows long, late_rows long, metric_rows long, newest long")
