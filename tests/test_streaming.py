@@ -80,6 +80,16 @@ def test_updates_and_late_rows(spark, scratch):
     assert any(p["stateOperators"] and p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) > 0 for p in metrics_query.recentProgress)
 
 
+def test_all_cores_decode_a_micro_batch_of_one_file(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, scratch, landing, BATCHES[:1], 0)
+    tasks = []
+    query = (read_record_files_stream(spark, landing, 1).writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(**BACKLOG_TRIGGER).start())
+    await_all([query])
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_restart_with_a_lost_commit_neither_loses_nor_doubles(spark, scratch):
     landing = f"{scratch}/landing"
     tables = _tables(scratch)
