@@ -43,6 +43,8 @@ COMMON, MOST_COMMON = 1000, 1_000_000
 CUTS = 12
 #: Copies of each large group's row in joins by centre, as one group may hold a third of all documents.
 SALTS = 64
+#: Documents whose hashes a task holds at once.
+SIGNED_DOCS = 2000
 #: Bytes shuffled of each hash; sets that meet by a rare collision are only compared in vain.
 HASH_BYTES = 6
 #: Growth of set sizes within one size class.
@@ -109,6 +111,20 @@ def signatures(own: np.ndarray, common: np.ndarray, percent: int, classes: list)
     return out
 
 
+def repeated_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending hashes of n-grams that three or more of the texts hold, and how many do.
+
+    The hashes are sorted in place, as those of a whole batch take more memory than its texts.
+    """
+    held = bytearray()
+    for own in shingle_sets(column, width):
+        held += own.tobytes()
+    hashes = np.frombuffer(held, np.uint64)
+    hashes.sort()
+    seen, times = np.unique(hashes[2:][hashes[2:] == hashes[:-2]], return_counts=True)
+    return seen, times + 2
+
+
 def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Ascending hashes of n-grams that one document in ``COMMON`` holds, or more.
 
@@ -119,11 +135,8 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), width))
-            if sets:
-                seen, times = np.unique(np.concatenate(sets), return_counts=True)
-                often = times > 2
-                yield pa.RecordBatch.from_arrays([pa.array(seen[often].view(np.int64)), pa.array(times[often])], ["token", "n"])
+            seen, times = repeated_shingles(batch.column(1), width)
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(times)], ["token", "n"])
 
     total = texts.count()
     often = (texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -311,8 +324,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
         for batch in batches:
-            if batch.num_rows:
-                made = list(zip(*_signed(batch, width, percent, folders, known, common.value), strict=True))
+            for start in range(0, batch.num_rows, SIGNED_DOCS):
+                made = list(zip(*_signed(batch.slice(start, SIGNED_DOCS), width, percent, folders, known, common.value), strict=True))
                 kinds = (pa.int64(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(made, kinds, strict=True)], ["folder", "hashes", "owners"])
 

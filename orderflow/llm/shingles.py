@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes hashed at once; a single longer text is hashed alone.
-SLICE_BYTES = 2 << 20
+#: Text bytes hashed at once; a single longer text is hashed alone.  Hashing takes some 50 bytes of memory for each.
+SLICE_BYTES = 256 << 10
 #: A word, as a pattern.
 WORD = r"[^\x20\x09-\x0D]+"
 _BASE = 0x9E3779B97F4A7C15 | 1

@@ -6,13 +6,16 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.llm import (decontamination, language_id, license_scan, line_dedup, neighbours, ngram_join, reply_trees,
                            secret_scan, sharding, source_mix)
+from orderflow.llm import shingles as word_shingles
 from orderflow.llm.components import components
 
 DOCS = "doc_id long, text string, source string, lang string, size string, `row` int"
@@ -46,6 +49,7 @@ def shingles(text, width):
 @pytest.mark.parametrize("width, percent, seed", [(4, 85, 1), (5, 80, 2), (1, 60, 3)])
 def test_similar_groups_match_all_pairs(spark, monkeypatch, width, percent, seed):
     monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 700)
+    monkeypatch.setattr(ngram_join, "SIGNED_DOCS", 5)
     texts = corpus(seed)
     sets = [shingles(t, width) for t in texts]
     group = list(range(len(texts)))
@@ -360,3 +364,27 @@ def test_the_union_bound_keeps_every_link(seed):
     linked = [any(100 * len(np.intersect1d(a, b)) >= 60 * len(np.union1d(a, b)) for b in sets if b is not a) for a in sets]
     kept = ngram_join.qualifying([s.astype(np.uint16) for s in sets], 60)
     assert all(k or not one for k, one in zip(kept, linked, strict=True))
+
+
+def peak_mb(work):
+    """Megabytes that ``work`` allocates at most at one time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashing_takes_little_memory():
+    texts = pa.array([" ".join(f"w{k}x{n}" for n in range(400)) for k in range(1500)])
+    assert texts.nbytes > 4e6
+    assert peak_mb(lambda: [len(s) for s in word_shingles.shingle_sets(texts, 5)]) < 30
+
+
+def test_repeated_ngrams_are_counted():
+    texts = corpus(4) + ["common words in many texts"] * 3
+    held = [h for own in word_shingles.shingle_sets(pa.array(texts), 2) for h in own.tolist()]
+    seen, times = ngram_join.repeated_shingles(pa.array(texts), 2)
+    assert dict(zip(seen.tolist(), times.tolist(), strict=True)) == {h: held.count(h) for h in set(held) if held.count(h) > 2}
+    assert not len(ngram_join.repeated_shingles(pa.array([], pa.string()), 2)[0])
